@@ -119,7 +119,8 @@ def histogram_by_class(series: DataFrame, train: DataFrame, bins: int = 20) -> D
 
 def lorentz(x, c, g):
     """Cauchy density 1 / (pi g (1 + ((x - c) / g)^2))."""
-    return F.lit(1.0) / (F.lit(math.pi) * g * (F.lit(1.0) + ((x - c) / g) * ((x - c) / g)))
+    u = F.try_divide(x - c, g)
+    return F.try_divide(F.lit(1.0), F.lit(math.pi) * g * (F.lit(1.0) + u * u))
 
 
 def fitted_curve(series: DataFrame, fit_params: DataFrame) -> DataFrame:

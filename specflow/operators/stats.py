@@ -193,10 +193,10 @@ def series_features_custom(series: DataFrame, max_lag: int = 40) -> DataFrame:
                                                            for lag in range(1, max_lag + 1)])
     j = sums.join(m, ID)
     n, v = F.col("n"), F.col("_v")
-    acs = F.array(*[F.when(F.lit(lag) <= n - 1, F.col(f"_s{lag}") / ((n - lag) * v)) for lag in range(1, max_lag + 1)])
+    acs = F.array(*[F.when(F.lit(lag) <= n - 1, F.try_divide(F.col(f"_s{lag}"), (n - lag) * v)) for lag in range(1, max_lag + 1)])
     j = j.withColumn("_ac", F.array_sort(F.filter(acs, lambda a: a.isNotNull())))
     k = F.size("_ac")
-    med = F.when(k % 2 == 1, F.element_at("_ac", (k + 1) / 2)).otherwise(
+    med = F.when(k % 2 == 1, F.element_at("_ac", ((k + 1) / 2).cast("int"))).otherwise(
         (F.element_at("_ac", (k / 2).cast("int")) + F.element_at("_ac", (k / 2 + 1).cast("int"))) / 2)
     mean = F.aggregate("_ac", F.lit(0.0), lambda a, b: a + b) / k
     var = F.aggregate("_ac", F.lit(0.0), lambda a, b: a + b * b) / k - mean * mean

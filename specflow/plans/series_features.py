@@ -242,3 +242,21 @@ SERIES_LABELS_SQL = _S + """
 SELECT t.spectrum_id, t.target, count(s.y) AS n_points, avg(s.y) AS mean_y
 FROM spec_train t LEFT JOIN (SELECT * FROM series WHERE role = 'train') s USING (spectrum_id)
 GROUP BY t.spectrum_id, t.target"""
+
+SERIES_FEATURES_CUSTOM_SQL = _S + """, r AS (
+  SELECT spectrum_id, y, row_number() OVER (PARTITION BY spectrum_id ORDER BY x, y) - 1 AS pos FROM series
+), m AS (
+  SELECT spectrum_id, sum(y * y) AS abs_energy, avg(y) AS mu, var_pop(y) AS v, count(*) AS n
+  FROM series GROUP BY spectrum_id
+), lags AS (
+  SELECT a.spectrum_id, l.lag, sum((a.y - m.mu) * (b.y - m.mu)) / ((m.n - l.lag) * m.v) AS ac
+  FROM r a JOIN m USING (spectrum_id), range(1, 41) l(lag), r b
+  WHERE b.spectrum_id = a.spectrum_id AND b.pos = a.pos + l.lag AND m.v > 0
+  GROUP BY a.spectrum_id, l.lag, m.n, m.v
+)
+SELECT m.spectrum_id, m.abs_energy,
+  CASE WHEN m.v = 0 OR m.n = 1 THEN 0.0 ELSE (SELECT median(ac) FROM lags WHERE lags.spectrum_id = m.spectrum_id) END
+    AS agg_autocorrelation_median_40,
+  CASE WHEN m.v = 0 OR m.n = 1 THEN 0.0 ELSE (SELECT var_pop(ac) FROM lags WHERE lags.spectrum_id = m.spectrum_id) END
+    AS agg_autocorrelation_var_40
+FROM m"""
