@@ -181,7 +181,9 @@ def validate_spectra(points: DataFrame, train: DataFrame, test: DataFrame) -> Da
         F.sum(F.when(valid_point(), 1).otherwise(0)).alias("n_valid"))
     ent = entities(train, test).select(ID, "role", "spectrum_filename")
     j = ent.join(per_file, "spectrum_filename", "left")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+
     out = j.select(ID, "role", z("n_rows"), z("n_null"), z("n_nan"), z("n_repeated"), z("n_valid"))
     return out.withColumn("missing", F.col("n_rows") == 0).withColumn("short", F.col("n_valid") < 511)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from specflow.operators import entities as ent
 from specflow.operators import stats
 from specflow.operators.series import ranked
+from specflow.plans.inputs import CANONICAL_SERIES_SQL as _S
 from specflow.plans.inputs import series, tables
 
 
@@ -91,7 +92,6 @@ def series_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the queries above, as independent statements of their results.
-from specflow.plans.inputs import CANONICAL_SERIES_SQL as _S  # noqa: E402
 
 _MOMENTS = """, m AS (
   SELECT spectrum_id, count(*)::DOUBLE AS n, max(y) AS mx, min(y) AS mn, avg(y) AS mean,
