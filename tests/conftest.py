@@ -4,20 +4,20 @@ import sys
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
 def spark():
     from specflow.session import build_session
 
-    s = build_session(master="local[4]", app="specflow-tests", shuffle_partitions=8)
+    s = build_session(master="local[4]", app="specflow-tests", shuffle_partitions=8,
+                      conf={"spark.driver.memory": "8g"})
+    s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
 
@@ -30,3 +30,8 @@ def small_dir():
 @pytest.fixture(scope="session")
 def tiny_dir():
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    return os.path.join(data_root(), "odd")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -42,6 +43,12 @@ def _close(a, b, rel):
     a, b = _norm(a), _norm(b)
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, dt.date) and isinstance(b, dt.date) and (type(a) is dt.date or type(b) is dt.date):
+        # DuckDB hands dates to pandas as midnight timestamps
+        def day(v):
+            return v.date() if isinstance(v, dt.datetime) else v
+
+        return day(a) == day(b)
     if isinstance(a, bool) or isinstance(b, bool):
         return bool(a) == bool(b)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
