@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from specflow.operators import entities as ent
 from specflow.operators import stats
 from specflow.operators.series import ranked
+from specflow.operators.series_apply import apply_per_series, trapezoid_rule
 from specflow.plans.inputs import CANONICAL_SERIES_SQL as _S
 from specflow.plans.inputs import series, tables
 
@@ -260,3 +261,17 @@ SELECT m.spectrum_id, m.abs_energy,
   CASE WHEN m.v = 0 OR m.n = 1 THEN 0.0 ELSE (SELECT var_pop(ac) FROM lags WHERE lags.spectrum_id = m.spectrum_id) END
     AS agg_autocorrelation_var_40
 FROM m"""
+
+
+def series_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """A user rule applied to every spectrum in bounded chunks: here the trapezoid
+    area under intensity over wavelength (points in (x, y) order), one value per series."""
+    return apply_per_series(series(spark, folder), trapezoid_rule, "value double", halo=1,
+                            combine={"value": "sum"})
+
+
+SERIES_APPLY_SQL = _S + """, r AS (
+  SELECT spectrum_id, x, y, lead(x) OVER w AS x1, lead(y) OVER w AS y1
+  FROM series WINDOW w AS (PARTITION BY spectrum_id ORDER BY x, y)
+)
+SELECT spectrum_id, coalesce(sum((x1 - x) * (y + y1) / 2), 0.0) AS value FROM r GROUP BY spectrum_id"""
