@@ -20,7 +20,7 @@ from specflow.operators import metrics, peaks, selection, splits, stats, trainin
 from specflow.operators.entities import FIT_COLUMNS, distinct_fits, entities, fit_param_ratios
 from specflow.operators.series import canonical_series
 from specflow.plans.inputs import tables
-from specflow.session import scratch_path
+from specflow.session import scratch_path, stored
 from specflow.sources import feature_store
 
 ID = "spectrum_id"
@@ -44,7 +44,7 @@ def widen(long: DataFrame, by: str, values, columns, name) -> DataFrame:
 def spectrum_blocks(series: DataFrame, fits: DataFrame) -> list[DataFrame]:
     """Feature blocks keyed by spectrum_id: max distances, moments, peak widths per
     level, peak steepness per span, fit ratios and the fit parameters."""
-    prep = peaks.prepared(series)
+    prep = stored(peaks.prepared(series), "prepared-series")
     spectra = prep.select(ID).distinct()
     wp = peaks.apexes(peaks.peak_bounds(peaks.crossings(prep, peaks.WIDTH_LEVELS)), prep)
     widths = peaks.peak_widths(wp, spectra, peaks.WIDTH_LEVELS)

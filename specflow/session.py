@@ -82,3 +82,15 @@ def is_local_fs(path: str) -> bool:
 
 def exists(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+def stored(df, name: str):
+    """Write ``df`` once to a fresh folder under the checkpoint folder and read it back.
+
+    Used where a job reads the same derived table several times: every reader then
+    scans the stored copy instead of recomputing its lineage, and a lost executor
+    re-reads files instead of recomputing shuffles.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
