@@ -111,7 +111,7 @@ def stored_folds(train: DataFrame, key: str, label: str, path: str) -> DataFrame
 
 def cross_validate(spark: SparkSession, train: DataFrame, features, label: str = "target",
                    key: str = ID, folds: DataFrame | None = None, model_name: str = "gbt",
-                   max_iter: int = 40) -> CvResult:
+                   max_iter: int = 100) -> CvResult:
     """Stratified five-fold boosted classifier: fold models, OOF scores, metrics and importances."""
     if folds is None:
         folds = stored_folds(train, key, label, scratch_path(spark, f"folds-{model_name}"))
