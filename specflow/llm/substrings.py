@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from specflow.llm.tables import attach_by_key, free_name, partitions_for, stored
 
-BATCH_WORDS = 2_000_000  # words hashed at a time; longer documents are taken alone
+BATCH_WORDS = 1_000_000  # words hashed at a time; longer documents are taken alone
 BUCKET_BYTES = 16 << 20  # text bytes whose hashes meet in one bucket
-KNOWN_WORDS = 1_000_000  # word hashes that a worker keeps
+KNOWN_WORDS = 400_000  # word hashes that a worker keeps
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 INVERSE = pow(BASE, -1, 1 << 64)
