@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from specflow.llm.tables import attach_by_key, free_name, partitions_for, stored
 
-BATCH_WORDS = 1_000_000  # words hashed at a time; longer documents are taken alone
+BATCH_WORDS = 500_000  # words hashed at a time; longer documents are taken alone
 BUCKET_BYTES = 16 << 20  # text bytes whose hashes meet in one bucket
 KNOWN_WORDS = 400_000  # word hashes that a worker keeps
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -177,12 +177,11 @@ def _arrow(held: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], ["bucket", "settled", "doc_id", "block"])
 
 
-def _meet(sent: DataFrame, buckets: int, types: tuple, choose: Callable) -> DataFrame:
-    """Bring the rows of each bucket together; ``choose`` returns the entries that are hits."""
+def _meet(sent: DataFrame, buckets: int, choose: Callable) -> DataFrame:
+    """Bring the rows of each bucket together; ``choose`` returns doc_id and position of the hits."""
 
     def hits(held: list[bytes]) -> Iterator[tuple]:
-        parts = [_unpacked(b, types) for b in held]
-        doc, at = choose([np.concatenate(x) for x in zip(*parts)])
+        doc, at = choose(held)
         order = np.lexsort((at, doc))
         doc, at = doc[order], at[order]
         for own in np.split(np.arange(len(doc)), np.flatnonzero(np.diff(doc)) + 1):
@@ -242,21 +241,23 @@ def anchor_hits(docs: DataFrame, length: int, buckets: int) -> DataFrame:
 
         return _rows(rows())
 
-    def choose(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        low, doc, at = columns
+    def choose(held: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         indexed = np.zeros(1 << 24, bool)  # first look-up by 24 bits, which leaves few probes
-        indexed[low[at < 0] >> 8] = True
-        may = np.flatnonzero(indexed[low >> 8])
-        order = may[np.lexsort((doc[may], low[may]))]
+        for low, _, at in (_unpacked(block, ENTRY[1:]) for block in held):
+            indexed[low[at < 0] >> 8] = True
+        near = [[c[may] for c in (low, doc, at)] for low, doc, at in (_unpacked(block, ENTRY[1:]) for block in held)
+                if len(may := np.flatnonzero(indexed[low >> 8]))]
+        if not near:
+            return np.zeros(0, np.int64), np.zeros(0, np.int32)
+        low, doc, at = (np.concatenate(c) for c in zip(*near))
+        order = np.lexsort((doc, low))
         low, doc, at = low[order], doc[order], at[order]
-        if not len(low):
-            return doc, at
         first = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
         last = np.append(first[1:], len(low)) - 1
         hit = np.repeat((doc[first] != doc[last]) & np.logical_or.reduceat(at < 0, first), last - first + 1)
         return doc[hit], at[hit] & np.int32(0x7FFFFFFF)
 
-    return _meet(docs.select("doc_id", "text").mapInArrow(probe, SENT), buckets, ENTRY[1:], choose)
+    return _meet(docs.select("doc_id", "text").mapInArrow(probe, SENT), buckets, choose)
 
 
 def earlier_windows(docs: DataFrame, hits: DataFrame, window: int, length: int, buckets: int) -> DataFrame:
@@ -280,8 +281,8 @@ def earlier_windows(docs: DataFrame, hits: DataFrame, window: int, length: int,
 
         return _rows(rows())
 
-    def choose(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        high, low, doc, at = columns
+    def choose(held: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        high, low, doc, at = (np.concatenate(c) for c in zip(*(_unpacked(block, ENTRY) for block in held)))
         value = high.astype(np.uint64) << np.uint64(32) | low
         order = np.lexsort((doc, value))
         value, doc, at = value[order], doc[order], at[order]
@@ -290,7 +291,7 @@ def earlier_windows(docs: DataFrame, hits: DataFrame, window: int, length: int,
         return doc[later], at[later]
 
     near = attach_by_key(docs.select("doc_id", "text"), hits, "doc_id", _span_bytes(), "inner").select("doc_id", "text", "spans")
-    return _meet(near.mapInArrow(probe, SENT), buckets, ENTRY, choose)
+    return _meet(near.mapInArrow(probe, SENT), buckets, choose)
 
 
 def _span_bytes():
