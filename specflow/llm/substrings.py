@@ -119,25 +119,37 @@ def _unpacked(block: bytes, types: tuple) -> list[np.ndarray]:
     return out
 
 
-def _spans(starts: np.ndarray) -> bytes:
-    """Ascending positions as pairs (first, last) of runs."""
-    cut = np.flatnonzero(np.diff(starts) > 1)
-    return np.stack([starts[np.append(0, cut + 1)], starts[np.append(cut, len(starts) - 1)]], axis=1).astype(np.int32).tobytes()
+def _runs(doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions, ascending in each document, as runs: document, first and last position."""
+    new = np.flatnonzero((doc[1:] != doc[:-1]) | (at[1:] - at[:-1] > 1)) + 1
+    first, last = np.append(0, new), np.append(new, len(at)) - 1
+    return doc[first], at[first].astype(np.int32), at[last].astype(np.int32)
 
 
-def _covered(spans: list[bytes], size: int, before: int, after: int) -> np.ndarray:
+def _by_group(doc: np.ndarray, at: np.ndarray, groups: int) -> Iterator[tuple[int, bytes]]:
+    """Runs of the given positions, one block for each group of documents."""
+    if len(doc):
+        group = (_mixed(doc.astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
+        order = np.lexsort((at, doc, group))
+        group, doc, at = group[order], doc[order], at[order]
+        for own in np.split(np.arange(len(doc)), np.flatnonzero(np.diff(group)) + 1):
+            yield int(group[own[0]]), _packed(*_runs(doc[own], at[own]))
+
+
+def _covered(spans: bytes | None, size: int, before: int, after: int) -> np.ndarray:
     """Which of ``size`` positions lie in a span, each widened at both ends."""
     edge = np.zeros(size + 1, np.int64)
-    for s in spans or []:
-        first, last = np.frombuffer(s, np.int32).reshape(-1, 2).T
+    if spans:
+        first, last = np.frombuffer(spans, np.int32).reshape(-1, 2).T
         np.add.at(edge, np.clip(first - before, 0, size), 1)
         np.add.at(edge, np.clip(last + after + 1, 0, size), -1)
     return np.cumsum(edge[:-1]) > 0
 
 
 ENTRY = (np.uint32, np.uint32, np.int64, np.int32)  # two parts of a hash, doc_id, position (and a flag)
-FOUND = "doc_id long, spans binary"
-SENT = "bucket int, settled boolean, doc_id long, block binary"
+RUN = (np.int64, np.int32, np.int32)  # doc_id, first and last position
+FOUND = "part int, block binary"  # runs of a group of documents
+SENT = "bucket int, part int, block binary"  # without a part, the block has entries to compare
 
 
 def _send(hashes: np.ndarray, doc: np.ndarray, at: np.ndarray, buckets: int, wide: bool) -> Iterator[tuple]:
@@ -148,23 +160,20 @@ def _send(hashes: np.ndarray, doc: np.ndarray, at: np.ndarray, buckets: int, wid
     low, high = (hashes & np.uint64(0xFFFFFFFF)).astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32)
     for k in np.flatnonzero(np.diff(cuts)):
         own = order[cuts[k]:cuts[k + 1]]
-        yield int(k), False, None, _packed(*([high[own]] if wide else []), low[own], doc[own], at[own].astype(np.int32))
+        yield int(k), None, _packed(*([high[own]] if wide else []), low[own], doc[own], at[own].astype(np.int32))
 
 
 def _settle(batch: _Batch, at: np.ndarray, buckets: int) -> Iterator[tuple]:
-    """Rows for what a batch has already found, spread over the buckets by document."""
-    doc = batch.doc[at]
-    for own in np.split(at, np.flatnonzero(np.diff(doc)) + 1):
-        if len(own):
-            i = int(batch.ids[batch.doc[own[0]]])
-            yield i * 2654435761 % buckets, True, i, _spans(batch.at[own])
+    """Rows for what a batch has already found."""
+    for part, block in _by_group(batch.ids[batch.doc[at]], batch.at[at], buckets):
+        yield part, part, block
 
 
 def _rows(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for r in rows:
         held.append(r)
-        size += len(r[3])
+        size += len(r[2])
         if size > 8 << 20:
             yield _arrow(held)
             held, size = [], 0
@@ -173,52 +182,64 @@ def _rows(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
 
 
 def _arrow(held: list[tuple]) -> pa.RecordBatch:
-    types = (pa.int32(), pa.bool_(), pa.int64(), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], ["bucket", "settled", "doc_id", "block"])
+    types = (pa.int32(), pa.int32(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], ["bucket", "part", "block"])
+
+
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Rows of a partition sorted by their first column, gathered by it: key and list of the others."""
+    key, held = None, []
+    for b in batches:
+        for k, *row in zip(*(c.to_pylist() for c in b.columns)):
+            if k != key:
+                if held:
+                    yield key, held
+                key, held = k, []
+            held.append(row)
+    if held:
+        yield key, held
 
 
-def _meet(sent: DataFrame, buckets: int, choose: Callable) -> DataFrame:
-    """Bring the rows of each bucket together; ``choose`` returns doc_id and position of the hits."""
+def _meet(sent: DataFrame, buckets: int, choose: Callable, name: str) -> DataFrame:
+    """Bring the rows of each bucket together; ``choose`` returns doc_id and position of the hits.
 
-    def hits(held: list[bytes]) -> Iterator[tuple]:
-        doc, at = choose(held)
-        order = np.lexsort((at, doc))
-        doc, at = doc[order], at[order]
-        for own in np.split(np.arange(len(doc)), np.flatnonzero(np.diff(doc)) + 1):
-            if len(own):
-                yield int(doc[own[0]]), _spans(at[own])
+    The result is stored: one row per document with hits, ``(doc_id, spans)``.
+    """
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, held = None, []
-
-        def found(rows: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())],
-                                              ["doc_id", "spans"])
-
-        for b in batches:
-            out = []
-            for k, settled, doc, block in zip(*(c.to_pylist() for c in b.columns)):
-                if k != bucket:
-                    if held:
-                        out += hits(held)
-                    bucket, held = k, []
-                if settled:
-                    out.append((doc, block))
-                else:
-                    held.append(block)
+        for _, rows in _keyed(batches):
+            out = [(part, block) for part, block in rows if part is not None]
+            if open_ := [block for part, block in rows if part is None]:
+                out += _by_group(*choose(open_), buckets)
             if out:
-                yield found(out)
-        if held and (out := list(hits(held))):
-            yield found(out)
+                yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in out], pa.int32()), pa.array([r[1] for r in out], pa.binary())],
+                                                 ["part", "block"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _keyed(batches):
+            doc, first, last = (np.concatenate(c) for c in zip(*(_unpacked(block, RUN) for block, in rows)))
+            order = np.lexsort((first, doc))
+            doc, span = doc[order], np.stack([first[order], last[order]], axis=1)
+            cuts = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
+            yield pa.RecordBatch.from_arrays([pa.array(doc[cuts]), pa.array([_joined(x) for x in np.split(span, cuts[1:])], pa.binary())],
+                                             ["doc_id", "spans"])
+
+    found = sent.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(receive, FOUND)
+    return stored(found.repartition(buckets, "part").sortWithinPartitions("part").mapInArrow(merge, "doc_id long, spans binary"), name)
 
-    return sent.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(receive, FOUND)
+
+def _joined(spans: np.ndarray) -> bytes:
+    """Spans in ascending order, with those that touch made one."""
+    reach = np.maximum.accumulate(spans[:, 1])
+    new = np.flatnonzero(spans[1:, 0] > reach[:-1] + 1) + 1
+    return np.stack([spans[np.append(0, new), 0], reach[np.append(new, len(spans)) - 1]], axis=1).astype(np.int32).tobytes()
 
 
 def anchor_hits(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     """Places where a block of ``length`` words may recur in another document: ``(doc_id, spans)``.
 
     Blocks start at multiples of ``length``; hits are reported for rolling windows equal to
-    a block of another document, and for that block. A document can have several rows.
+    a block of another document, and for that block.
     """
     flag = np.int32(-1 << 31)  # marks, in the position, the start of a block
 
@@ -257,7 +278,7 @@ def anchor_hits(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         hit = np.repeat((doc[first] != doc[last]) & np.logical_or.reduceat(at < 0, first), last - first + 1)
         return doc[hit], at[hit] & np.int32(0x7FFFFFFF)
 
-    return _meet(docs.select("doc_id", "text").mapInArrow(probe, SENT), buckets, choose)
+    return _meet(docs.select("doc_id", "text").mapInArrow(probe, SENT), buckets, choose, "passage-anchors")
 
 
 def earlier_windows(docs: DataFrame, hits: DataFrame, window: int, length: int, buckets: int) -> DataFrame:
@@ -290,16 +311,8 @@ def earlier_windows(docs: DataFrame, hits: DataFrame, window: int, length: int,
         later = doc > doc[np.maximum.accumulate(np.where(first, np.arange(len(doc)), 0))]
         return doc[later], at[later]
 
-    near = attach_by_key(docs.select("doc_id", "text"), hits, "doc_id", _span_bytes(), "inner").select("doc_id", "text", "spans")
-    return _meet(near.mapInArrow(probe, SENT), buckets, choose)
-
-
-def _span_bytes():
-    return F.lit(16) + F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + F.length(s) + 8)
-
-
-def _by_document(found: DataFrame, name: str) -> DataFrame:
-    return stored(found.groupBy("doc_id").agg(F.collect_list("spans").alias("spans")), name)
+    near = attach_by_key(docs.select("doc_id", "text"), hits, "doc_id", F.length("spans") + 24, "inner").select("doc_id", "text", "spans")
+    return _meet(near.mapInArrow(probe, SENT), buckets, choose, "repeated-passages")
 
 
 def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -307,8 +320,7 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     last start of windows that an earlier document holds too. ``docs(doc_id long, text)``."""
     length = window // 2
     buckets = partitions_for(docs, F.octet_length("text"), BUCKET_BYTES)
-    hits = _by_document(anchor_hits(docs, length, buckets), "passage-anchors")
-    return _by_document(earlier_windows(docs, hits, window, length, buckets), "repeated-passages")
+    return earlier_windows(docs, anchor_hits(docs, length, buckets), window, length, buckets)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -328,8 +340,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                             columns=["text", "n_words", "n_removed", "kept_words"])
 
     spans = repeated_passages(docs, window).withColumnRenamed("spans", extra)
-    size = F.lit(16) + F.aggregate(extra, F.lit(0).cast("long"), lambda n, s: n + F.length(s) + 8)
-    out = attach_by_key(docs, spans, "doc_id", size).withColumn(result, cut("text", extra))
+    out = attach_by_key(docs, spans, "doc_id", F.length(extra) + 24).withColumn(result, cut("text", extra))
     kept = [F.col(f"{result}.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns
             if c not in ("n_words", "n_removed", "kept_words")]
     return out.select(*kept, f"{result}.n_words", f"{result}.n_removed", f"{result}.kept_words")
@@ -337,9 +348,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
 def _cut(text: str | None, spans, window: int) -> tuple:
     words = split_words(text)
-    if spans is None or not len(spans):
+    if spans is None or text is None:
         return text, len(words), 0, b" ".join(words).decode()
-    gone = _covered(list(spans), len(words), 0, window - 1)
+    gone = _covered(spans, len(words), 0, window - 1)
     raw, out, last = text.encode("utf-8", "replace"), [], None
     for m, cut in zip(WORD.finditer(raw), gone):
         if not cut:
