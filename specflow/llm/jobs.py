@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specflow.llm import packing, quality, simhash, substrings, toxicity
+from specflow.llm import archives, edits, packing, pages, quality, simhash, substrings, toxicity, vectors
 from specflow.llm.tables import read, tokenizer_file
+from specflow.session import scratch_path
 
 SHINGLE_WORDS, DIFFERING_BITS = 4, 4
 PASSAGE_WORDS = 50
@@ -61,3 +62,27 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's tokens in training sequences."""
     return packing.pack_documents(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, and its length in characters."""
+    return pages.main_text(read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all web pages to archives that hold repeated payloads once, and read them back."""
+    path = scratch_path(spark, "archives")
+    archives.write_archives(read(spark, folder, "pages"), path)
+    return archives.resolve_revisits(archives.read_records(spark, path))
+
+
+def edited_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike every document's fingerprint is to that of its half-replaced text and of the next document."""
+    return edits.spliced_texts(read(spark, folder, "documents")).withColumns(
+        {c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of near-duplicates of every embedding, its group, and whether it is the one to keep."""
+    links = vectors.linked_vectors(read(spark, folder, "embeddings"), least=0.9)
+    return links.withColumn("kept", F.col("vec_id") == F.col("component_id"))
