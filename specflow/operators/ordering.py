@@ -2,17 +2,11 @@
 
 A plain ``row_number().over(Window.partitionBy(key).orderBy(...))`` sends every row
 of a key to one task, which breaks down when one key (a calibration file, a binary
-label, a whole table) holds a large share of the data. Here the (key, order) sort
-space is cut into contiguous blocks, so a hot key is spread over many blocks; each
-(block, key) group is numbered locally, group sizes are totalled (a table of at most
-one row per block and key) and their running offsets are joined back.
-
-A row's block is a pure function of its own values: block bounds come from a
-hash-selected sample of the sort columns (the same rows whatever the partitioning
-or arrival order), and each row finds its block by a binary search over the bounds
-written as one expression. The rows and the block totals are computed from the
-same input in two places, so they must agree however often either is recomputed,
-for example after a lost executor.
+label, a whole table) holds a large share of the data. Here Spark range-partitions the
+rows by key and order, so a hot key is spread over many partitions. The sorted rows are
+written once with their place in the partition as a column. Positions and totals both
+come from that stored copy and agree however often either is computed, for example
+after a lost executor.
 
 The (key, order) columns must form a total order (unique within a key, no nulls)
 so positions are deterministic.
@@ -20,67 +14,42 @@ so positions are deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BLK, _BN, _OFF = "_blk", "_bn", "_off"
-SAMPLES_PER_BLOCK = 64  # sampled sort keys per block when choosing the bounds
-MAX_SAMPLE = 200_000  # cap on the sample brought to the driver to place the bounds
+from specflow.session import stored
 
+_PART, _ROW, _FIRST, _BEFORE = "_part", "_row", "_first", "_before"
 
-def _default_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+def _placed(df: DataFrame, sort_cols) -> DataFrame:
+    """The rows stored in sorted partitions, with partition and place as columns."""
+    if not sort_cols:
+        raise ValueError("positions need at least one column to sort by")
+    ranged = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+    rows = stored(ranged.withColumn(_ROW, F.monotonically_increasing_id()), "ordered")
+    return rows.withColumn(_PART, F.shiftright(_ROW, 33).cast("int"))
 
-def _block_of(df: DataFrame, sort_cols, blocks: int) -> Column:
-    """Expression giving each row's block number (0..blocks-1) from bounds sampled by hash."""
-    if blocks <= 1:
-        return F.lit(0)
-    # the rows with the smallest hashes of their sort values: a uniform sample that is
-    # the same whatever the partitioning, taken in one pass (top-k per task, merged)
-    size = min(blocks * SAMPLES_PER_BLOCK, MAX_SAMPLE)
-    sample = (df.select(*sort_cols, F.xxhash64(*sort_cols).alias("__sample_hash"))
-              .orderBy("__sample_hash", *sort_cols).limit(size).drop("__sample_hash"))
-    keys = sorted(tuple(r) for r in sample.collect())
-    if not keys:
-        return F.lit(0)
-    bounds = [keys[(i * len(keys)) // blocks] for i in range(1, blocks)]
-    bounds = [b for i, b in enumerate(bounds) if i == 0 or b != bounds[i - 1]]
-    types = {f.name: f.dataType for f in df.schema.fields}
-    row = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(sort_cols)])
 
-    def lit(b):
-        return F.struct(*[F.lit(v).cast(types[c]).alias(f"k{i}") for i, (c, v) in enumerate(zip(sort_cols, b))])
+def _before(keys):
+    return Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
 
-    def search(lo, hi):
-        # number of bounds <= row, among bounds[lo:hi]
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(row < lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
 
-    return search(0, len(bounds))
-
-
-def rank_within(df: DataFrame, keys, order, pos_col: str = "pos",
-                size_col: str | None = None, partitions: int | None = None) -> DataFrame:
+def rank_within(df: DataFrame, keys, order, pos_col: str = "pos", size_col: str | None = None) -> DataFrame:
     """Add the 0-based position of each row within its key group in ``order``.
 
     ``size_col``, when given, receives the group size. ``keys`` may be empty for a
     global position over the whole table.
     """
     keys, order = list(keys), list(order)
-    r = df.withColumn(_BLK, _block_of(df, keys + order, partitions or _default_partitions(df)))
-    local = r.withColumn("_lpos", F.row_number().over(Window.partitionBy(_BLK, *keys).orderBy(*order)) - 1)
-    blocks = r.groupBy(_BLK, *keys).agg(F.count(F.lit(1)).alias(_BN))
-    before = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
-    offs = blocks.withColumn(_OFF, F.coalesce(F.sum(_BN).over(before), F.lit(0)))
+    rows = _placed(df, keys + order)
+    parts = rows.groupBy(_PART, *keys).agg(F.min(_ROW).alias(_FIRST), F.count("*").alias("_n"))
+    parts = parts.withColumn(_BEFORE, F.coalesce(F.sum("_n").over(_before(keys)), F.lit(0)))
     if size_col:
-        offs = offs.withColumn(size_col, F.sum(_BN).over(Window.partitionBy(*keys)))
-    offs = offs.drop(_BN)
-    out = local.join(offs, [_BLK, *keys])
-    out = out.withColumn(pos_col, (F.col(_OFF) + F.col("_lpos")).cast("long"))
-    return out.drop(_BLK, _OFF, "_lpos")
+        parts = parts.withColumn(size_col, F.sum("_n").over(Window.partitionBy(*keys)))
+    out = rows.join(parts.drop("_n"), [_PART, *keys])
+    return (out.withColumn(pos_col, F.col(_BEFORE) + F.col(_ROW) - F.col(_FIRST))
+            .drop(_PART, _ROW, _FIRST, _BEFORE))
 
 
 def running_totals(df: DataFrame, keys, order, sums, pos_col: str | None = None,
@@ -90,23 +59,20 @@ def running_totals(df: DataFrame, keys, order, sums, pos_col: str | None = None,
     Output columns are ``cum_<name>``; inclusive of the current row by default.
     """
     keys, order, sums = list(keys), list(order), list(sums)
-    r = df.withColumn(_BLK, _block_of(df, keys + order, _default_partitions(df)))
-    w = Window.partitionBy(_BLK, *keys).orderBy(*order)
-    frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    local = r.select("*", *[F.coalesce(F.sum(c).over(frame), F.lit(0)).alias(f"_l_{c}") for c in sums],
-                     *([(F.row_number().over(w) - 1).alias("_lpos")] if pos_col else []))
-    aggs = [F.sum(c).alias(f"_b_{c}") for c in sums] + [F.count(F.lit(1)).alias(_BN)]
-    blocks = r.groupBy(_BLK, *keys).agg(*aggs)
-    before = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
-    offs = blocks.select(_BLK, *keys,
-                         *[F.coalesce(F.sum(f"_b_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sums],
-                         F.coalesce(F.sum(_BN).over(before), F.lit(0)).alias(_OFF))
-    out = local.join(offs, [_BLK, *keys])
+    rows = _placed(df, keys + order)
+    parts = rows.groupBy(_PART, *keys).agg(F.min(_ROW).alias(_FIRST), F.count("*").alias("_n"),
+                                           *[F.sum(c).alias(f"_n_{c}") for c in sums])
+    parts = parts.select(_PART, *keys, _FIRST, F.coalesce(F.sum("_n").over(_before(keys)), F.lit(0)).alias(_BEFORE),
+                         *[F.coalesce(F.sum(f"_n_{c}").over(_before(keys)), F.lit(0)).alias(f"_o_{c}") for c in sums])
+    frame = (Window.partitionBy(_PART, *keys).orderBy(_ROW)
+             .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    out = rows.select("*", *[F.coalesce(F.sum(c).over(frame), F.lit(0)).alias(f"_l_{c}") for c in sums])
+    out = out.join(parts, [_PART, *keys])
     for c in sums:
         out = out.withColumn(f"cum_{c}", F.col(f"_o_{c}") + F.col(f"_l_{c}")).drop(f"_o_{c}", f"_l_{c}")
     if pos_col:
-        out = out.withColumn(pos_col, (F.col(_OFF) + F.col("_lpos")).cast("long")).drop("_lpos")
-    return out.drop(_BLK, _OFF)
+        out = out.withColumn(pos_col, F.col(_BEFORE) + F.col(_ROW) - F.col(_FIRST))
+    return out.drop(_PART, _ROW, _FIRST, _BEFORE)
 
 
 def with_halo(ranked: DataFrame, pos_col: str, chunk: int, before: int = 0, after: int = 0) -> DataFrame:
