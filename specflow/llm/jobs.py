@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specflow.llm import archives, edits, packing, pages, quality, simhash, substrings, toxicity, vectors
+from specflow.llm import archives, edits, packing, pages, pieces, quality, simhash, substrings, toxicity, vectors
 from specflow.llm.tables import read, tokenizer_file
 from specflow.session import scratch_path
 
@@ -76,6 +76,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return archives.resolve_revisits(archives.read_records(spark, path))
 
 
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text decoded from them."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    ids = pieces.encode(read(spark, folder, "documents"), model)
+    return ids.select("doc_id", F.size("ids").alias("n_ids"), "ids", pieces.decode(F.col("ids"), model).alias("decoded"))
+
+
 def edited_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How alike every document's fingerprint is to that of its half-replaced text and of the next document."""
     return edits.spliced_texts(read(spark, folder, "documents")).withColumns(
