@@ -25,7 +25,7 @@ SPACE = "▁"
 BREAK = 0xFF  # between words; no UTF-8 text has this byte
 NEVER = 1 << 40
 MEMO = 1 << 22  # pairs of pieces whose fit is remembered
-KNOWN_WORDS = 400_000  # words whose ids a worker keeps
+KNOWN_WORDS = 600_000  # words whose ids a worker keeps
 
 
 class PieceModel:
@@ -140,14 +140,19 @@ class PieceModel:
         eight = np.zeros(len(text) + longest, np.uint64)  # the eight bytes from each position on
         for k in range(8):
             eight = eight << np.uint64(8) | padded[k:k + len(eight)]
-        keys = [eight[starts + k] for k in range(0, longest, 8)]
-        order = np.lexsort(keys[::-1])
         pieces = np.array(self.matched)
+        key = eight[starts]
+        order = np.argsort(key)
+        # suffixes that start like a piece of more than eight bytes are sorted to the full depth
+        heads = np.unique(np.array([int.from_bytes(self.bytes[i][:8]) for i in pieces[self.lengths[pieces] > 8]], np.uint64))
+        deep = np.concatenate([np.zeros(0, np.int64), *map(np.arange, *(np.searchsorted(key[order], heads, side) for side in ("left", "right")))])
+        keys = [eight[np.minimum(starts[order[deep]] + k, len(eight) - 1)] for k in range(0, longest, 8)]
+        order[deep] = order[deep][np.lexsort(keys[::-1])]
         low, high = np.zeros(len(pieces), np.int64), np.full(len(pieces), len(order))
-        for k, key in enumerate(keys):
+        for k in range(-(-longest // 8)):
             at = np.flatnonzero(self.lengths[pieces] > 8 * k)
             parts = [self.bytes[i][8 * k:8 * k + 8] for i in pieces[at]]
-            key = key[order]
+            key = eight[starts[order] + 8 * k]
             first = np.array([int.from_bytes(p.ljust(8, b"\0")) for p in parts], np.uint64)
             last = np.array([int.from_bytes(p.ljust(8, b"\xff")) for p in parts], np.uint64)
             low[at], high[at] = _bisect(key, first, low[at], high[at], False), _bisect(key, last, low[at], high[at], True)
@@ -174,7 +179,7 @@ class PieceModel:
         piece = np.append(piece, np.full(other.sum(), -1))
         begin = np.repeat(begins, sizes + 1)
         reach = end - begin[start]
-        order = np.argsort(reach, kind="stable")
+        order = np.argsort(reach.astype(np.uint16) if reach.max() < 1 << 16 else reach, kind="stable")
         start, end, piece, reach = start[order], end[order], piece[order], reach[order]
         last, since = np.full(len(text) + 1, -2), np.zeros(len(text) + 1, np.int64)  # last piece up to a position, and its start
         for own in np.split(np.arange(len(reach)), np.flatnonzero(np.diff(reach)) + 1):
