@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from specflow.session import stored
 
-_PART, _ROW, _FIRST, _BEFORE = "_part", "_row", "_first", "_before"
+_PART, _ROW, _FIRST, _BEFORE, _COUNT = "_rank_part", "_rank_row", "_rank_first", "_rank_before", "_rank_count"
 
 
 def _placed(df: DataFrame, sort_cols) -> DataFrame:
@@ -43,11 +43,11 @@ def rank_within(df: DataFrame, keys, order, pos_col: str = "pos", size_col: str
     """
     keys, order = list(keys), list(order)
     rows = _placed(df, keys + order)
-    parts = rows.groupBy(_PART, *keys).agg(F.min(_ROW).alias(_FIRST), F.count("*").alias("_n"))
-    parts = parts.withColumn(_BEFORE, F.coalesce(F.sum("_n").over(_before(keys)), F.lit(0)))
+    parts = rows.groupBy(_PART, *keys).agg(F.min(_ROW).alias(_FIRST), F.count("*").alias(_COUNT))
+    parts = parts.withColumn(_BEFORE, F.coalesce(F.sum(_COUNT).over(_before(keys)), F.lit(0)))
     if size_col:
-        parts = parts.withColumn(size_col, F.sum("_n").over(Window.partitionBy(*keys)))
-    out = rows.join(parts.drop("_n"), [_PART, *keys])
+        parts = parts.withColumn(size_col, F.sum(_COUNT).over(Window.partitionBy(*keys)))
+    out = rows.join(parts.drop(_COUNT), [_PART, *keys])
     return (out.withColumn(pos_col, F.col(_BEFORE) + F.col(_ROW) - F.col(_FIRST))
             .drop(_PART, _ROW, _FIRST, _BEFORE))
 
@@ -60,9 +60,9 @@ def running_totals(df: DataFrame, keys, order, sums, pos_col: str | None = None,
     """
     keys, order, sums = list(keys), list(order), list(sums)
     rows = _placed(df, keys + order)
-    parts = rows.groupBy(_PART, *keys).agg(F.min(_ROW).alias(_FIRST), F.count("*").alias("_n"),
+    parts = rows.groupBy(_PART, *keys).agg(F.min(_ROW).alias(_FIRST), F.count("*").alias(_COUNT),
                                            *[F.sum(c).alias(f"_n_{c}") for c in sums])
-    parts = parts.select(_PART, *keys, _FIRST, F.coalesce(F.sum("_n").over(_before(keys)), F.lit(0)).alias(_BEFORE),
+    parts = parts.select(_PART, *keys, _FIRST, F.coalesce(F.sum(_COUNT).over(_before(keys)), F.lit(0)).alias(_BEFORE),
                          *[F.coalesce(F.sum(f"_n_{c}").over(_before(keys)), F.lit(0)).alias(f"_o_{c}") for c in sums])
     frame = (Window.partitionBy(_PART, *keys).orderBy(_ROW)
              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
@@ -75,21 +75,24 @@ def running_totals(df: DataFrame, keys, order, sums, pos_col: str | None = None,
     return out.drop(_PART, _ROW, _FIRST, _BEFORE)
 
 
-def with_halo(ranked: DataFrame, pos_col: str, chunk: int, before: int = 0, after: int = 0) -> DataFrame:
+def with_halo(ranked: DataFrame, pos_col: str, chunk: int, before: int = 0, after: int = 0,
+              size_col: str | None = None) -> DataFrame:
     """Assign rows to chunks of ``chunk`` consecutive positions, copying the ``before``
     rows that precede each chunk and the ``after`` rows that follow it into it as halo.
 
     Windows ordered by position and partitioned by (key, ``_chunk``) then see every
     neighbour they need while each task holds at most ``chunk + before + after`` rows
-    per key. Rows with ``_halo`` true are context only and must not be emitted.
+    per key. Rows with ``_halo`` true are context only and must not be emitted. With the
+    group sizes in ``size_col``, no chunk past the end of a group appears that has only halo.
     """
     if before > chunk or after > chunk:
         raise ValueError("halo wider than a chunk")
     c = F.floor(F.col(pos_col) / chunk).cast("long")
     off = F.pmod(F.col(pos_col), F.lit(chunk))
+    more = (c + 1) * chunk < F.col(size_col) if size_col else F.lit(True)
     opts = [F.struct(c.alias("_chunk"), F.lit(False).alias("_halo"))]
     if before:
-        opts.append(F.when(off >= chunk - before, F.struct((c + 1).alias("_chunk"), F.lit(True).alias("_halo"))))
+        opts.append(F.when((off >= chunk - before) & more, F.struct((c + 1).alias("_chunk"), F.lit(True).alias("_halo"))))
     if after:
         opts.append(F.when((off < after) & (c > 0), F.struct((c - 1).alias("_chunk"), F.lit(True).alias("_halo"))))
     return (ranked.withColumn("_copies", F.filter(F.array(*opts), lambda s: s.isNotNull()))

@@ -34,7 +34,7 @@ def apply_per_series(series: DataFrame, rule, schema: str, halo: int = 0, chunk:
     the chunk rows are reduced to one row per series.
     """
     r = ranked(series)
-    pieces = with_halo(r.select(ID, "pos", "x", "y"), "pos", chunk, before=halo, after=halo)
+    pieces = with_halo(r.select(ID, "pos", "n", "x", "y"), "pos", chunk, before=halo, after=halo, size_col="n")
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pts = pdf.sort_values("pos").rename(columns={"_halo": "halo"})[["x", "y", "pos", "halo"]].reset_index(drop=True)

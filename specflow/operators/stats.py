@@ -42,10 +42,11 @@ def moment_aggregates(series: DataFrame, y: str = "y") -> DataFrame:
         F.min(y).alias("min"), F.stddev_samp(y).alias("std_samp"), F.var_pop(y).alias("var_pop"),
         F.skewness(y).alias("_g1"), F.kurtosis(y).alias("_g2"))
     nn = F.col("n")
-    const = F.col("var_pop") == 0
+    const = F.col("min") == F.col("max")  # exact, unlike a variance merged from partial results
     return (agg.withColumn("skew", F.when(const & (nn >= 3), F.lit(0.0)).otherwise(_skew(nn, F.col("_g1"))))
             .withColumn("kurt", F.when(const & (nn >= 4), F.lit(0.0)).otherwise(_kurt(nn, F.col("_g2"))))
-            .withColumn("std_samp", F.when(nn >= 2, F.col("std_samp")))
+            .withColumn("std_samp", F.when(nn >= 2, F.when(const, F.lit(0.0)).otherwise(F.col("std_samp"))))
+            .withColumn("var_pop", F.when(const, F.lit(0.0)).otherwise(F.col("var_pop")))
             .drop("_g1", "_g2"))
 
 
@@ -181,7 +182,8 @@ def series_features_custom(series: DataFrame, max_lag: int = 40) -> DataFrame:
     """abs_energy and the median and population variance of autocorrelations over lags
     1..min(max_lag, n-1) in x order."""
     m = series.groupBy(ID).agg(F.sum(F.col("y") * F.col("y")).alias("abs_energy"),
-                               F.avg("y").alias("_m"), F.var_pop("y").alias("_v"))
+                               F.avg("y").alias("_m"), F.var_pop("y").alias("_v"),
+                               (F.min("y") == F.max("y")).alias("_flat"))
     r = ranked(series).join(m.select(ID, "_m"), ID)
     h = with_halo(r.select(ID, "pos", "n", "y", "_m"), "pos", CHUNK, after=max_lag)
     w = Window.partitionBy(ID, "_chunk").orderBy("pos")
@@ -200,7 +202,7 @@ def series_features_custom(series: DataFrame, max_lag: int = 40) -> DataFrame:
         (F.element_at("_ac", (k / 2).cast("int")) + F.element_at("_ac", (k / 2 + 1).cast("int"))) / 2)
     mean = F.aggregate("_ac", F.lit(0.0), lambda a, b: a + b) / k
     var = F.aggregate("_ac", F.lit(0.0), lambda a, b: a + b * b) / k - mean * mean
-    degenerate = (v == 0) | (n <= 1) | (k == 0)
+    degenerate = F.col("_flat") | (v == 0) | (n <= 1) | (k == 0)
     return j.select(ID, "abs_energy",
                     F.when(degenerate, F.lit(0.0)).otherwise(med).alias("agg_autocorrelation_median_40"),
                     F.when(degenerate, F.lit(0.0)).otherwise(F.greatest(var, F.lit(0.0))).alias("agg_autocorrelation_var_40"))
@@ -226,7 +228,7 @@ def scale_series(series: DataFrame) -> DataFrame:
     st = series.groupBy(ID).agg(F.avg("y").alias("_mean"), F.stddev_pop("y").alias("_sd"),
                                 F.min("y").alias("_mn"), F.max("y").alias("_mx"))
     r = ranked(series).join(st, ID)
-    z = F.when(F.col("_sd") > 0, (F.col("y") - F.col("_mean")) / F.col("_sd"))
+    z = F.when(F.col("_mx") > F.col("_mn"), (F.col("y") - F.col("_mean")) / F.col("_sd"))
     mm = F.when(F.col("_mx") > F.col("_mn"), (F.col("y") - F.col("_mn")) / (F.col("_mx") - F.col("_mn")))
     long = r.select(ID, "pos", z.alias("z"), mm.alias("mm"))
     arr = long.groupBy(ID).agg(F.array_sort(F.collect_list(F.struct("pos", "z", "mm"))).alias("_a"))

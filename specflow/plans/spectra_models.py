@@ -46,10 +46,11 @@ def spectrum_blocks(series: DataFrame, fits: DataFrame) -> list[DataFrame]:
     level, peak steepness per span, fit ratios and the fit parameters."""
     prep = stored(peaks.prepared(series), "prepared-series")
     spectra = prep.select(ID).distinct()
-    wp = peaks.apexes(peaks.peak_bounds(peaks.crossings(prep, peaks.WIDTH_LEVELS)), prep)
+    cr = peaks.crossings(prep, peaks.CROSSING_LEVELS)
+    found = stored(peaks.apexes(peaks.peak_bounds(cr), prep), "peaks")
+    wp = found.filter(F.col("level").isin(list(peaks.WIDTH_LEVELS)))
     widths = peaks.peak_widths(wp, spectra, peaks.WIDTH_LEVELS)
-    sp = peaks.apexes(peaks.peak_bounds(peaks.crossings(prep, (0.4,))), prep)
-    steep = peaks.peak_steepness(sp, prep, spectra, STEEPNESS_SPANS)
+    steep = peaks.peak_steepness(found.filter(F.col("level") == 0.4), prep, spectra, STEEPNESS_SPANS)
     return [
         stats.max_distances(series),
         stats.series_moments(series),

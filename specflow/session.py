@@ -48,11 +48,13 @@ def build_session(master: str = "local[*]", app: str = "specflow",
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, registering it with the context.
 
-    Reads ``spark.checkpoint.dir`` from the session; only when it is unset (a local
-    test run) is a private folder created.
+    Reads ``spark.checkpoint.dir`` from the session. Where it is unset, a local session gets
+    a private folder; on a cluster that is an error, as executors would not share it.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="specflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
     sc = spark.sparkContext

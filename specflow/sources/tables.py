@@ -1,6 +1,6 @@
 """Reading the project's Parquet tables with schema validation.
 
-Every table is read with its declared columns; a missing table or column fails the
+Every table must have its declared columns and may have others; a missing table or column fails the
 run before any work starts, listing every problem at once.
 """
 
@@ -63,15 +63,13 @@ def validate_columns(df: DataFrame, name: str, required) -> None:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, columns=None) -> DataFrame:
-    """Read one table, check its declared columns and project ``columns`` (all declared by default).
+    """Read one table, check its declared columns and project ``columns`` (all that it has by default).
 
     The projection reaches the Parquet scan, so only the needed columns are read.
     """
     df = spark.read.parquet(table_path(folder, name))
-    declared = list(TABLE_SCHEMAS.get(name, {}).keys()) or df.columns
-    wanted = list(columns) if columns is not None else declared
-    validate_columns(df, name, wanted)
-    return df.select(*wanted)
+    validate_columns(df, name, TABLE_SCHEMAS.get(name, {}) if columns is None else columns)
+    return df if columns is None else df.select(*columns)
 
 
 def read_tables(spark: SparkSession, folder: str, spec: dict) -> dict[str, DataFrame]:
