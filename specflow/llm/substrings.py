@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from specflow.llm.tables import attach_by_key, free_name, partitions_for, stored
 
 BATCH_WORDS = 500_000  # words hashed at a time; longer documents are taken alone
-BUCKET_BYTES = 16 << 20  # text bytes whose hashes meet in one bucket
-KNOWN_WORDS = 400_000  # word hashes that a worker keeps
+BUCKET_BYTES = 8 << 20  # text bytes whose hashes meet in one bucket
+KNOWN_WORDS = 200_000  # word hashes that a worker keeps
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -103,6 +103,8 @@ def _batches(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Batch, list]]:
                 ids, texts, extra, words = [], [], [], 0
     if ids:
         yield _Batch(ids, texts), extra
+    _hashes.clear()  # the worker goes on to tasks that need the memory
+    pa.default_memory_pool().release_unused()
 
 
 def _packed(*columns: np.ndarray) -> bytes:

@@ -24,7 +24,7 @@ from specflow.llm.sampling import labelled_sample
 ROWS, DIM, FILTERS, WIDTHS = 1 << 16, 8, 8, (1, 2, 3)
 EDGE = ".,;:!?\"'()[]{}<>*#$%&|…«»„“”’‘-"
 BLOCK = 100_000  # words convolved at a time
-KNOWN_WORDS = 500_000  # word hashes that a worker keeps
+KNOWN_WORDS = 200_000  # word hashes that a worker keeps
 
 
 class _Codes(dict):
