@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from specflow.llm.tables import stored
+from specflow.llm.tables import release_memory, stored
 
-KNOWN_WORDS, KNOWN_STEMS = 500_000, 900_000  # words whose ids a worker keeps
+KNOWN_WORDS, KNOWN_STEMS = 300_000, 500_000  # words whose ids a worker keeps
 PIECES = 100_000  # pieces packed together in one partition
 LATIN = "̀"  # characters before this one have the same lower case in Python and in the tokenizer
 NOT_SPACE = "\x1c\x1d\x1e\x1f"  # Python splits at these, the tokenizer doesn't
@@ -103,6 +103,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end: int
                         for k, a in enumerate(range(0, len(code) // 4, size))]
                 types = (ids.type, pa.int32(), pa.int64(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+        release_memory()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specflow.llm.components import connected_components
-from specflow.llm.tables import stored
+from specflow.llm.tables import release_memory, stored
 
 BLOCKS = ((0, 21), (21, 21), (42, 22))  # first bit and number of bits
 CODE_BITS = 15
@@ -78,6 +78,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(_bits_set(texts.to_list(), shingle).view(np.int64))
+        release_memory()
 
     return docs.select("doc_id", simhash("text").alias("fingerprint"))
 

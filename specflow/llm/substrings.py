@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specflow.llm.tables import attach_by_key, free_name, partitions_for, stored
+from specflow.llm.tables import attach_by_key, free_name, partitions_for, release_memory, stored
 
 BATCH_WORDS = 500_000  # words hashed at a time; longer documents are taken alone
 BUCKET_BYTES = 8 << 20  # text bytes whose hashes meet in one bucket
@@ -104,7 +104,7 @@ def _batches(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Batch, list]]:
     if ids:
         yield _Batch(ids, texts), extra
     _hashes.clear()  # the worker goes on to tasks that need the memory
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def _packed(*columns: np.ndarray) -> bytes:

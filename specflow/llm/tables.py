@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specflow.session import stored
 
-__all__ = ["attach_by_key", "free_name", "partitions_for", "read", "stored", "tokenizer_file"]
+__all__ = ["attach_by_key", "free_name", "partitions_for", "read", "release_memory", "stored", "tokenizer_file"]
 
 #: A side table up to this size is copied to every executor instead of shuffling the texts.
 BROADCAST_BYTES = 32 << 20
@@ -43,6 +45,14 @@ def attach_by_key(docs: DataFrame, side: DataFrame, key: str, row_bytes, how: st
     return docs.join(F.broadcast(side) if size <= BROADCAST_BYTES else side, key, how)
 
 
+def release_memory() -> None:
+    """Give memory that a finished task has freed back to the system. Spark keeps its Python
+    workers for other tasks, and C libraries keep what was freed for themselves."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+        trim(0)
+
+
 def partitions_for(df: DataFrame, size, per_partition: int) -> int:
     """Number of partitions that hold about ``per_partition`` of the summed ``size`` each,
     and at least the session's shuffle partitions."""

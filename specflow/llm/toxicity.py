@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specflow.llm.sampling import labelled_sample
+from specflow.llm.tables import release_memory
 
 ROWS, DIM, FILTERS, WIDTHS = 1 << 16, 8, 8, (1, 2, 3)
 EDGE = ".,;:!?\"'()[]{}<>*#$%&|…«»„“”’‘-"
@@ -66,6 +67,7 @@ class ToxicityModel:
         def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for texts in batches:
                 yield pd.Series(model.predict([word_codes(t) for t in texts]))
+            release_memory()
 
         return toxicity(text)
 
