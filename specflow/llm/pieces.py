@@ -21,11 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from specflow.llm.tables import release_memory
+
 SPACE = "▁"
 BREAK = 0xFF  # between words; no UTF-8 text has this byte
 NEVER = 1 << 40
 MEMO = 1 << 22  # pairs of pieces whose fit is remembered
-KNOWN_WORDS = 600_000  # words whose ids a worker keeps
+KNOWN_WORDS = 400_000  # words whose ids a worker keeps
+MATCHED_WORDS = 50_000  # words that are joined and matched at once
 
 
 class PieceModel:
@@ -33,12 +36,10 @@ class PieceModel:
 
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.size = model.get_piece_size()
+        self.size, self.bytes = model.get_piece_size(), _piece_bytes(path)
         self.first_byte = next((i for i in range(self.size) if model.is_byte(i)), None)
         special = [model.is_byte(i) or model.is_control(i) or model.is_unknown(i) for i in range(self.size)]
         self.ids = {model.id_to_piece(i): i for i in range(self.size) if not special[i]}
-        self.bytes = [bytes([i - self.first_byte]) if model.is_byte(i) else b"" if special[i]
-                      else model.id_to_piece(i).replace(SPACE, " ").encode() for i in range(self.size)]
         self.unknown = model.unk_id()
         self.space, self.runs = self.ids[SPACE], {len(p): i for p, i in self.ids.items() if not p.strip(SPACE)}
         self.rank = np.full(self.size, -1, np.int64)  # order of merging; -1 for single characters
@@ -112,7 +113,9 @@ class PieceModel:
             self.words.clear()
         split = [t.replace(SPACE, " ").split(" ") if t else [] for t in texts]
         new = sorted(set().union(*split).difference(self.words))
-        self.words.update(zip(new, self._match(new)))
+        for k in range(0, len(new), MATCHED_WORDS):
+            some = new[k:k + MATCHED_WORDS]
+            self.words.update(zip(some, self._match(some)))
         out = []
         for words in split:
             ids = np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
@@ -210,10 +213,6 @@ class PieceModel:
         raw = ids.tobytes()
         return [raw[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """Text of ids, without the space that encoding puts in front."""
-        return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
-
 
 def _bisect(keys: np.ndarray, value: np.ndarray, low: np.ndarray, high: np.ndarray, right: bool) -> np.ndarray:
     """Binary search of each value between its own bounds, in which ``keys`` ascend."""
@@ -226,6 +225,21 @@ def _bisect(keys: np.ndarray, value: np.ndarray, low: np.ndarray, high: np.ndarr
     return low
 
 
+@cache
+def _piece_bytes(path: str) -> list[bytes]:
+    """What each piece stands for in a text: nothing for control pieces."""
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    pieces = range(model.get_piece_size())
+    first = next((i for i in pieces if model.is_byte(i)), 0)
+    return [bytes([i - first]) if model.is_byte(i) else b"" if model.is_control(i) or model.is_unknown(i)
+            else model.id_to_piece(i).replace(SPACE, " ").encode() for i in pieces]
+
+
+def text_of(ids: np.ndarray, path: str) -> str:
+    """Text of ids, without the space that encoding puts in front."""
+    return b"".join(map(_piece_bytes(path).__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
+
+
 @cache
 def _model(path: str) -> PieceModel:
     return PieceModel(path)
@@ -241,6 +255,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays([b.column(0)[k:k + 1000], lists], ["doc_id", "ids"])
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(match, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
@@ -249,6 +264,6 @@ def decode(ids: Column, model: str) -> Column:
     """Text of an array of ids."""
     @F.pandas_udf(T.StringType())
     def text(rows: pd.Series) -> pd.Series:
-        return rows.map(_model(model).decode)
+        return rows.map(lambda ids: text_of(ids, model))
 
     return text(ids)

@@ -27,7 +27,7 @@ def test_ids_and_texts_of_odd_and_random_text(library):
     texts += ["".join(rng.choices("aeinrst  ", k=60)) for _ in range(1500)]
     for text, ids in zip(texts, own.encode(texts)):
         assert ids.tolist() == library.encode(text or ""), repr(text)
-        assert own.decode(ids) == (text or "").replace("▁", " ")
+        assert pieces.text_of(ids, tokenizer_file(MODEL)) == (text or "").replace("▁", " ")
 
 
 def test_ids_of_documents(spark, library):
