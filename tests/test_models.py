@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 
-from specflow.plans import spectra_models
+from specflow.plans import listing_models, spectra_models
 
 
 def _rows(spark, n=1200, shift=None, seed=0):
@@ -29,3 +29,29 @@ def test_drift_check_finds_a_shifted_column(spark):
     out = spectra_models.adversarial(spark, train, test, [f"f{i}" for i in range(5)], max_iter=10)[0].toPandas()
     assert out["auc"].iloc[0] >= 0.7
     assert out.sort_values("rank")["feature"].iloc[0] == "f3"
+
+
+def test_listing_prices_follow_a_planted_word(spark, tmp_path):
+    """Prices hang on one word of the description; texts and prices are made up for the test."""
+    rng = np.random.default_rng(3)
+    n = 400
+    dear = rng.random(n) < 0.5
+    rows = pd.DataFrame({
+        "train_id": range(n), "name": [f"item {i % 17}" for i in range(n)], "item_condition_id": rng.integers(1, 4, n),
+        "category_name": "Top/Sub/Leaf", "brand_name": None, "price": np.where(dear, 100.0, 10.0) * rng.uniform(0.9, 1.1, n),
+        "shipping": rng.integers(0, 2, n), "item_description": np.where(dear, "made of gold", "made of tin")})
+    types = ("{} long, name string, item_condition_id int, category_name string, brand_name string, "
+             "{}shipping int, item_description string")
+    spark.createDataFrame(rows, types.format("train_id", "price double, ")).write.parquet(f"{tmp_path}/listing_train.parquet")
+    new = [(0, "item 1", 1, "Top/Sub/Leaf", None, 0, "made of gold"), (1, "item 1", 1, "Top/Sub/Leaf", None, 0, "made of tin"),
+           (2, None, None, None, None, 0, None), (3, "item 1", 1, "Top/Sub/Leaf", None, 0, "made of gold")]
+    spark.createDataFrame(new, types.format("test_id", "")).write.parquet(f"{tmp_path}/listing_test.parquet")
+    store = f"{tmp_path}/store"
+    price = {r.test_id: r.price for r in listing_models.listing_scoring_job(spark, str(tmp_path), store).collect()}
+    assert len(price) == 4 and None not in price.values()
+    assert price[0] == price[3] > 60 and price[1] < 25
+    held_out = spark.read.parquet(f"{store}/predictions").toPandas()
+    assert sorted(held_out["listing_id"]) == list(range(n))
+    assert held_out["fold"].value_counts().tolist() == [80] * 5
+    report = spark.read.json(f"{store}/report").where("fold is null").first()
+    assert report.rmse < 0.3 * report.baseline_rmse
