@@ -33,25 +33,33 @@ def _digest_label(hex_digest: Column) -> Column:
     return F.concat(F.lit("sha1:"), F.translate(F.concat(*parts), *BASE32))
 
 
-def _record_id(page: Column) -> Column:
-    """A name that follows from the page's id, so that a repeated task writes the same one."""
-    h = F.md5(F.concat(F.lit("page "), page.cast("string")))
+def _record_id(record: Column, copy: Column) -> Column:
+    """A name that follows from the row's content, so that a repeated task writes the same one."""
+    h = F.md5(F.concat_ws(" ", F.lit("page"), record, copy.cast("string")))
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *[F.substring(h, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]), F.lit(">"))
 
 
 def _payload(pages: DataFrame) -> DataFrame:
-    return pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
+    """``(page_id, uri, payload, digest, record)``; only equal rows have the same ``record``."""
+    url = F.regexp_replace(F.when(F.length(F.trim("url")) > 0, F.col("url")), r"[\x00-\x20\x7f]", "%20")
+    uri = F.coalesce(url, F.concat(F.lit("urn:page:"), F.col("page_id").cast("string")), F.lit("urn:page:none"))
+    rows = pages.select("page_id", uri.alias("uri"), F.coalesce("html", F.lit("")).alias("payload")).withColumn("digest", F.sha1("payload"))
+    return rows.withColumn("record", F.md5(F.concat_ws(" ", F.coalesce(F.col("page_id").cast("string"), F.lit("none")), "digest", "uri")))
 
 
 def revisits(pages: DataFrame) -> DataFrame:
-    """``(page_id, refers_to)`` for pages whose payload a page with a larger id has too.
+    """``(record, refers_to, copies)`` for rows that are repeated or whose payload another row keeps.
 
-    Only digests are shuffled. Payloads under ``LEAST_BYTES`` never count as repeated.
+    ``refers_to`` is the record that keeps the payload, one with the largest page_id, and
+    ``copies`` the number of equal rows. Only digests are shuffled. Payloads under
+    ``LEAST_BYTES`` and those of rows without page_id are never kept by another row.
     """
-    headers = _payload(pages).where(F.octet_length("payload") >= LEAST_BYTES).select("page_id", F.sha1("payload").alias("digest"))
-    headers = stored(headers.where("page_id IS NOT NULL"), "payload-digests")
-    first = headers.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return headers.join(first, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
+    long = (F.octet_length("payload") >= LEAST_BYTES) & F.col("page_id").isNotNull()
+    headers = _payload(pages).select("record", "page_id", F.when(long, F.col("digest")).alias("digest"))
+    headers = stored(headers.groupBy("record", "page_id", "digest").agg(F.count("*").alias("copies")), "payload-digests")
+    first = (headers.where("digest IS NOT NULL").groupBy("digest").agg(F.max(F.struct("page_id", "record")).alias("kept"), F.sum("copies").alias("n"))
+             .where("n > 1").select("digest", F.col("kept.record").alias("refers_to")))
+    return headers.join(first, "digest", "left").where("record <> refers_to OR copies > 1").select("record", "refers_to", "copies")
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "2020-01-01T00:00:00Z") -> None:
@@ -61,22 +69,25 @@ def write_archives(pages: DataFrame, path: str, date: str = "2020-01-01T00:00:00
     %20; a page without URL gets a URN from its id. Other columns are ignored.
     """
     others = stored(revisits(pages), "revisits")
-    rows = attach_by_key(_payload(pages), others, "page_id", F.lit(24))
-    first = F.col("refers_to").isNull()
-    size = F.octet_length("payload")
-    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), size.cast("string"), F.lit(END))
-    url = F.regexp_replace(F.when(F.length(F.trim("url")) > 0, F.col("url")), r"[\x00-\x20\x7f]", "%20")
+    rows = attach_by_key(_payload(pages), others, "record", F.lit(100)).withColumn("copy", F.lit(0).cast("long"))
+    rows = rows.withColumn("size", F.octet_length("payload"))
+    first = F.col("refers_to").isNull() | (F.col("record") == F.col("refers_to")) & (F.col("copy") == 0)
+    if not others.where("copies > 1").isEmpty():  # equal rows are taken once and numbered
+        repeated = rows.where("copies > 1").dropDuplicates(["record"]).withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
+        repeated = repeated.withColumn("payload", F.when(first, F.col("payload"))).repartition("record", "copy")
+        rows = rows.where("copies IS NULL OR copies = 1").unionByName(repeated)
+    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size").cast("string"), F.lit(END))
     fields = [
         ("WARC-Type", F.when(first, "response").otherwise("revisit")),
-        ("WARC-Record-ID", _record_id(F.coalesce("page_id", F.lit(-1)))),
+        ("WARC-Record-ID", _record_id(F.col("record"), F.col("copy"))),
         ("WARC-Date", F.lit(date)),
-        ("WARC-Target-URI", F.coalesce(url, F.concat(F.lit("urn:page:"), F.col("page_id").cast("string")), F.lit("urn:page:none"))),
-        ("WARC-Payload-Digest", _digest_label(F.sha1("payload"))),
-        ("WARC-Refers-To", F.when(~first, _record_id(F.col("refers_to")))),
+        ("WARC-Target-URI", F.col("uri")),
+        ("WARC-Payload-Digest", _digest_label(F.col("digest"))),
+        ("WARC-Refers-To", F.when(~first, _record_id(F.col("refers_to"), F.lit(0)))),
         ("WARC-Profile", F.when(~first, PROFILE)),
         ("Page-Id", F.col("page_id").cast("string")),
         ("Content-Type", F.lit("application/http; msgtype=response")),
-        ("Content-Length", (F.octet_length(http) + F.when(first, size).otherwise(0)).cast("string")),
+        ("Content-Length", (F.octet_length(http) + F.when(first, F.col("size")).otherwise(0)).cast("string")),
     ]
     lines = F.concat_ws("\r\n", F.lit("WARC/1.1"), *[F.when(v.isNotNull(), F.concat(F.lit(k + ": "), v)) for k, v in fields])
     record = F.concat(lines, F.lit(END), http, F.when(first, F.col("payload")).otherwise(""))

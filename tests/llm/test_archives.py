@@ -25,6 +25,19 @@ def test_round_trip(spark, make, tmp_path):
         i: (h or "").encode() for i, _, h, _ in pages if want[i][2] == "response"}
 
 
+def test_repeated_page_ids(spark, make, tmp_path):
+    a, b, c = ("<p>" + x * 1200 for x in "abc")  # made up payloads; page 1 has two, and some rows are repeated
+    pages = [(1, "u", a), (1, "u", b), (2, "u", b), (3, "u", c), (3, "u", c), (3, "u", c), (3, "v", c), (4, "u", "short"), (4, "u", "short"), (None, "u", a), (None, "u", a)]
+    path = str(tmp_path / "warc")
+    archives.write_archives(make(pages, "page_id long, url string, html string"), path)
+    records = archives.read_records(spark, path)
+    assert len({r.record_id for r in records.select("record_id").collect()}) == len(pages)
+    got = archives.resolve_revisits(records).collect()
+    key = lambda page, html: (page or 0, len(html), hashlib.sha1(html.encode()).hexdigest())
+    assert sorted((r.page_id or 0, r.payload_bytes, r.payload_digest) for r in got) == sorted(key(i, html) for i, _, html in pages)
+    assert sorted((r.page_id, r.refers_to) for r in got if r.record_type == "revisit") == [(1, 2), (3, 3), (3, 3), (3, 3)]
+
+
 def test_empty_table(spark, make, tmp_path):
     path = str(tmp_path / "none")
     archives.write_archives(make([], "page_id long, url string, html string"), path)
