@@ -9,13 +9,16 @@ evenly over the whole text. Steps are grouped in blocks of a power of two, with
 step per block, chosen so that the samples of larger blocks are among those of smaller ones.
 Fingerprints of texts of different lengths can so be compared on the coarser of the two.
 
-Near-duplicates are found by bands of a few sampled characters, and every candidate is
-verified on its whole fingerprint.
+Near-duplicates are found by pairs of bands of a few sampled characters each. Two alike
+fingerprints cannot differ in so many bands that no pair is left, so no link is missed, and
+unrelated texts seldom share a pair. All texts with a pair in common are compared on their
+whole fingerprints.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -34,7 +37,7 @@ WALKS = 2
 BITS = np.random.default_rng(2016).integers(0, 2, (WALKS, PERIOD, 256), dtype=np.int64)
 BITS[:, :, 0] = 0  # code 0 ends a text; no walk leaves it
 CHUNK = 16_000_000  # characters walked together
-BANDS = 32  # a text that is 0.8 alike shares at least one of them with near certainty
+BLOCK = 1000  # texts with a pair of bands in common that one task takes from either of two blocks
 
 
 def _codes(text: str) -> np.ndarray:
@@ -139,35 +142,99 @@ def alike(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([likeness(x, y) for x, y in zip(a, b)], dtype=float)
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def _bands(fingerprints: pd.Series) -> pd.Series:
-    """Hashes of every 32nd sample from each offset, at a fingerprint's own and the next level."""
-    def keys(f: bytes) -> list[int]:
-        out = []
-        for level in (f[0], f[0] + 1):
-            for w, samples in enumerate(_samples(f, level)):
-                out += [xxhash.xxh64_intdigest(bytes([level, w, k]) + samples[k::BANDS].tobytes(), 8) - (1 << 63)
-                        for k in range(min(BANDS, max(1, len(samples))))]
-        return out
+def band_keys(fingerprint: bytes, least: float) -> list[int]:
+    """Hashes of pairs of bands, at least one of which two fingerprints share that are ``least`` alike.
 
-    return fingerprints.map(keys)
+    Samples are cut into bands, and bands into groups. If every group had more than its share
+    of differing samples, the fingerprints would differ too much. So one group has no more, and
+    its bands outnumber them by two. A last, incomplete group counts with the group before it.
+    Samples too few for a group may have only one equal band, so there each band is a key too.
+    """
+    differ = max(1 - least, 0.05)
+    width = int(0.8 / differ + 1e-9)  # 4 samples for 0.8
+    if not width:
+        raise ValueError("texts less than 0.2 alike cannot be told from others")
+    size = int(1 / (1 - width * differ) + 1e-9) + 1  # bands in a group, 6 for 0.8
+    out = []
+    for level in (fingerprint[0], fingerprint[0] + 1):  # alike texts are at most one level apart
+        for w, samples in enumerate(_samples(fingerprint, level)):
+            bands = [samples[i:i + width].tobytes() for i in range(0, len(samples), width)]
+            groups = [range(i, min(i + size, len(bands))) for i in range(0, len(bands), size)]
+            found = [pair for g in groups for pair in combinations(g, 2)]
+            if len(samples) % (width * size) and len(groups) > 1:
+                found += product(*groups[-2:])
+            if len(samples) < width * size:
+                found += [(i, i) for i in range(len(bands))]
+            out += [xxhash.xxh64_intdigest(b"%d %d %d %d " % (level, w, i, j) + bands[i] + bands[j]) - (1 << 63) for i, j in found]
+    return out
+
+
+def links_among(fingerprints: list[bytes], least: float) -> list[tuple[int, int]]:
+    """Links that join the same groups as all pairs at least ``least`` alike.
+
+    Groups grow from one member by comparing each new member with those not yet reached.
+    """
+    own = np.array([f[0] for f in fingerprints])
+    tables = {}  # per level and walk: samples filled up with 0, and their number
+    for level in np.unique(own):
+        at = np.flatnonzero(own <= level)
+        for w, rows in enumerate(zip(*(_samples(fingerprints[i], int(level)) for i in at))):
+            sizes = np.zeros(len(own), np.int64)
+            sizes[at] = [len(r) for r in rows]
+            table = np.zeros((len(own), max(1, sizes.max())), np.uint8)
+            for i, r in zip(at, rows):
+                table[i, :len(r)] = r
+            tables[int(level), w] = table, sizes
+    left, links = np.arange(1, len(own)), []
+    new = [0]
+    while len(left):
+        if not new:
+            new, left = [int(left[0])], left[1:]
+            continue
+        a = new.pop()
+        near = np.zeros(len(left), bool)
+        for (level, _), (table, sizes) in tables.items():
+            at = np.flatnonzero(np.maximum(own[left], own[a]) == level)
+            b = left[at]
+            equal = np.count_nonzero(table[b, :sizes[a]] == table[a, :sizes[a]], axis=1)
+            near[at] |= equal / np.maximum(np.maximum(sizes[b], sizes[a]), 1) >= least
+        links += [(a, int(b)) for b in left[near]]
+        new += left[near].tolist()
+        left = left[~near]
+    return links
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``(doc_id, component_id)``: groups of texts a few edits apart, named by their smallest doc_id.
 
-    Equal fingerprints count as one text. In each band a text is a candidate partner of the
-    smallest doc_id there, and linked if their whole fingerprints are at least ``least`` alike;
-    groups follow the links. Null and empty texts form one group.
+    Equal fingerprints count as one text. Texts are linked if their whole fingerprints are at
+    least ``least`` alike; groups follow the links. Null and empty texts form one group.
+
+    Texts that share several keys are compared once if no other text has only some of these.
+    Many texts with one key are cut into blocks, and any two blocks meet in a task.
     """
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def keys(fingerprints: pd.Series) -> pd.Series:
+        return fingerprints.map(lambda f: band_keys(f, least))
+
+    def links(group: pd.DataFrame) -> pd.DataFrame:
+        node = group["node"].to_numpy()
+        found = np.array(links_among(group["fingerprint"].to_list(), least), np.int64).reshape(-1, 2)
+        return pd.DataFrame({"a": node[found[:, 0]], "b": node[found[:, 1]]})
+
     prints = stored(docs.select("doc_id", fingerprint("text").alias("fingerprint")), "edit-fingerprints")
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node IS NOT NULL"), "distinct-edit-fingerprints")
-    keys = nodes.select("node", F.explode(_bands("fingerprint")).alias("band"))
-    first = keys.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = keys.join(first, "band").where("node <> a").select("a", F.col("node").alias("b")).distinct()
-    for end in "ab":
-        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("fingerprint").alias(f"{end}_print")), end)
-    groups = connected_components(pairs.where(alike("a_print", "b_print") >= least).select("a", "b"))
+    banded = stored(nodes.select("node", F.explode(keys("fingerprint")).alias("band")), "edit-bands")
+    members = [F.bit_xor(F.xxhash64(F.lit(k), "node")).alias(f"members_{k}") for k in (1, 2)]
+    shared = banded.groupBy("band").agg(F.count("*").alias("n"), *members).where("n > 1")
+    shared = stored(shared.groupBy("n", "members_1", "members_2").agg(F.min("band").alias("band")).select("band", "n"), "shared-edit-bands")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    met = banded.join(shared, "band").select("node", "band", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).alias("own"))
+    met = met.select("node", "band", "blocks", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    met = met.where("own <> other OR blocks = 1").select("node", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    kind = nodes.schema["node"].dataType.simpleString()
+    pairs = met.join(nodes, "node").groupBy("band", "low", "high").applyInPandas(links, f"a {kind}, b {kind}")
+    groups = connected_components(pairs)
     labels = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(labels, "fingerprint", "left").select("doc_id", "component_id")
 

@@ -69,5 +69,26 @@ def test_groups(make):
     assert {r.doc_id: r.component_id for r in got} == {3: 3, 8: 3, 5: 3, 1: 1, 9: 1, 7: 6, 6: 6, 2: 2}
 
 
+def test_groups_equal_a_comparison_of_all_pairs(make, monkeypatch):
+    """Made up texts with few frequent letters, so that unrelated ones often agree in some samples."""
+    monkeypatch.setattr(edits, "BLOCK", 20)
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("etaoin shrdlu", range(26, 0, -2), k=rng.choice((5, 9, 14, 60, 95, 110, 180, 400)))) for _ in range(160)]
+    texts += ["the same first lines " * 6 + t for t in texts[:25]]
+    for text in texts[40:120]:
+        at = rng.randrange(len(text))
+        texts.append(text[:at] + rng.choice(["", "x", "yz"]) + text[at + 1:])
+    prints = edits.walk(texts)
+    group = list(range(len(texts)))
+    for i, a in enumerate(prints):
+        for j in range(i):
+            if group[i] != group[j] and edits.likeness(a, prints[j]) >= 0.8:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 40 < len(set(group)) < len(texts) - 40
+    got = edits.near_duplicates(make(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
+
+
 def test_empty_table(make):
     assert edits.spliced_texts(make([], "doc_id long, text string")).count() == 0
