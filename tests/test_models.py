@@ -1,9 +1,11 @@
 """Model jobs on rows built here with a planted signal."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 
-from specflow.plans import listing_models, spectra_models
+from specflow.plans import listing_models, series_models, spectra_models
 
 
 def _rows(spark, n=1200, shift=None, seed=0):
@@ -55,3 +57,18 @@ def test_listing_prices_follow_a_planted_word(spark, tmp_path):
     assert held_out["fold"].value_counts().tolist() == [80] * 5
     report = spark.read.json(f"{store}/report").where("fold is null").first()
     assert report.rmse < 0.3 * report.baseline_rmse
+
+
+def test_ensemble_reads_every_spectrum_in_three_forms(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(series_models, "perceptron", partial(series_models.perceptron, max_iter=2))  # inputs matter here, not accuracy
+    store = str(tmp_path / "ensemble")
+    scores = series_models.spectra_series_ensemble_job(spark, tiny_dir, store, passes=2).toPandas()
+    train, test = (pd.read_parquet(f"{tiny_dir}/spec_{role}.parquet") for role in ("train", "test"))
+    assert sorted(scores["spectrum_id"]) == sorted(test["spectrum_id"]) and scores["score"].between(0, 1).all()
+    assert sorted(r.spectrum_id for r in spark.read.parquet(f"{store}/oof_blend").collect()) == sorted(train["spectrum_id"])
+    sizes = []
+    for i in range(3):
+        copies = spark.read.parquet(f"{store}/model{i}/copies").selectExpr("spectrum_id", "size(values) AS n").toPandas()
+        assert copies["spectrum_id"].nunique() >= 0.9 * len(train)  # all that have a valid point
+        sizes.append(set(copies["n"]))
+    assert sizes == [{511}, {400}, {511}]
