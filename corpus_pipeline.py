@@ -22,8 +22,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that the quality classifier predicts to be good."""
+    """Keep the documents that the quality classifier predicts to be good, or all of them where
+    the labels do not show it both good and poor texts."""
     model = jobs.fit_quality(docs, read(spark, folder, "labels"))
+    if not model.calibrated:
+        return docs
     score = free_name(docs, "score")
     return docs.withColumn(score, model.score(F.col("text"))).where(F.col(score) >= 0.7).drop(score)
 

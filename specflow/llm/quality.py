@@ -35,6 +35,11 @@ class QualityModel:
     centre: np.ndarray
     scale: np.ndarray
 
+    @property
+    def calibrated(self) -> bool:
+        """Whether there were labels of both kinds to learn from; if not, every text scores 0.5."""
+        return bool(self.weights.any())
+
     def score(self, text: Column) -> Column:
         """Score of each whole text, 0 to 1; a null text counts as empty."""
         model = self

@@ -2,8 +2,10 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from specflow.llm import quality, toxicity
 
 ODD = [(10_000, None, None), (10_001, "", "en"), (10_002, "word " * 30_000, "xx")]  # made up for the test
@@ -53,3 +55,11 @@ def test_without_labels(make):
     docs, labels = make(ODD, "doc_id long, text string, lang string"), make([], "doc_id long, label int")
     assert max(_scored(docs, toxicity.fit_toxicity(docs, labels).score(F.col("text"))).values()) < 0.5
     assert set(_scored(docs, quality.fit_quality(docs, labels).score(F.col("text"))).values()) == {0.5}
+
+
+@pytest.mark.parametrize("label", [None, 0, 1])
+def test_no_document_is_dropped_without_labels_of_both_kinds(spark, make, tmp_path, label):
+    docs = make([(i, f"text {i} " * 30, "en") for i in range(60)], "doc_id long, text string, lang string")
+    rows = [] if label is None else [(i, label) for i in range(60)]
+    make(rows, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.drop_poor(spark, docs, str(tmp_path)).count() == 60
