@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specflow.llm import archives, edits, packing, pages, pieces, quality, simhash, substrings, toxicity, vectors
+from specflow.llm import archives, divergence, edits, neighbours, packing, pages, pieces, quality, simhash, substrings, toxicity, vectors
 from specflow.llm.tables import read, tokenizer_file
 from specflow.session import scratch_path
 
@@ -93,3 +93,13 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Number of near-duplicates of every embedding, its group, and whether it is the one to keep."""
     links = vectors.linked_vectors(read(spark, folder, "embeddings"), least=0.9)
     return links.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches by inner product of every 20th embedding among all others."""
+    return neighbours.top_products(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0).withColumn("rank", F.col("rank").cast("int"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the wording of every source lies from the others of its language, and by which terms."""
+    return divergence.audit_sources(read(spark, folder, "documents"))
