@@ -23,31 +23,38 @@ from specflow.session import scratch_path
 
 SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # everything in ASCII but letters
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-VOCABULARY = 1_000_000  # different terms of a language that are counted at once
+VOCABULARY = 2_000_000  # different terms of a language that are counted at once
+PROBE = 256  # one term in so many is counted to tell how many there are
 SCALE = 1_000_000_000
 GROUP = ["lang", "source"]
 
 
 def _terms(text: Column) -> Column:
     """All terms of a text, and one empty term, which gives every document something to count."""
-    return F.array_append(F.filter(F.split(F.translate(text, CAPITALS, CAPITALS.lower()), SEPARATORS), lambda t: t != ""), F.lit(""))
+    small = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, CAPITALS, CAPITALS.lower()))
+    return F.array_append(F.array_remove(F.split(small, SEPARATORS), ""), F.lit(""))
+
+
+def _of_share(terms: str, share: int, shares: int) -> Column:
+    return F.filter(terms, lambda t: F.pmod(F.xxhash64(t), F.lit(shares)) == share)
 
 
 def term_counts(docs: DataFrame, min_docs: int = 3) -> DataFrame:
     """``(lang, source, term, count)`` of the terms that at least ``min_docs`` documents of a language hold."""
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "document-terms")
     language = F.concat(F.lit("x"), F.hex("lang")).alias("language")  # any name, as a folder
-    docs.select(*GROUP, language, _terms(F.col("text")).alias("terms")).write.partitionBy("language").parquet(path)
-    words = spark.read.schema("lang string, source string, terms array<string>, language string").parquet(path)
+    tokens = docs.select(*GROUP, language, _terms(F.col("text")).alias("terms")).withColumn("probe", _of_share("terms", 0, PROBE))
+    tokens.write.partitionBy("language").parquet(path)
+    words = spark.read.schema("lang string, source string, terms array<string>, probe array<string>, language string").parquet(path)
     enough = {r[0] for r in words.groupBy("language").count().where(F.col("count") >= min_docs).collect()}
-    sizes = words.select("language", F.explode("terms").alias("term")).groupBy("language").agg(F.approx_count_distinct("term", 0.02)).collect()
+    sizes = words.select("language", F.explode_outer("probe").alias("term")).groupBy("language").agg(F.approx_count_distinct("term", 0.02) * PROBE).collect()
     found = []
     for language, size in sizes:
-        shares = -(-size // VOCABULARY)
+        shares = max(1, -(-size // VOCABULARY))
         for share in range(shares if language in enough else 0):
             own = words.where(F.col("language") == language)
             if shares > 1:
-                own = own.withColumn("terms", F.filter("terms", lambda t: (t == "") | (F.pmod(F.xxhash64(t), F.lit(shares)) == share)))
+                own = own.withColumn("terms", F.array_append(F.array_remove(_of_share("terms", share, shares), ""), F.lit("")))
             found.append(scratch_path(spark, "term-counts"))
             _count_terms(own, min_docs).write.parquet(found[-1])
     schema = "lang string, source string, term string, count long"
@@ -67,8 +74,9 @@ def _count_terms(words: DataFrame, min_docs: int) -> DataFrame:
 
 
 def _share(count: str, total: str) -> Column:
-    """Smoothed share of a term in billionths, at least 1; decimals keep the largest counts exact."""
-    return F.expr(f"1 + CAST({count} + 1 AS DECIMAL(19, 0)) * {SCALE} div greatest({total} + terms, 1)")
+    """Smoothed share of a term in billionths, at least 1; only the largest counts need decimals to stay exact."""
+    return F.expr(f"""1 + CASE WHEN {count} < 9000000000 THEN ({count} + 1) * {SCALE} div greatest({total} + terms, 1)
+                      ELSE CAST({count} + 1 AS DECIMAL(19, 0)) * {SCALE} div greatest({total} + terms, 1) END""")
 
 
 def _gap(p: str, q: str) -> Column:
@@ -95,34 +103,37 @@ def audit_sources(docs: DataFrame, min_docs: int = 3, top_terms: int = 200) -> D
     or source without a name. A language without a vocabulary has distances of 0.
     """
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", *GROUP)])
-    counts = term_counts(docs, min_docs)
-    whole = counts.groupBy("lang", "term").agg(F.sum("count").alias("whole"))
-    languages = whole.groupBy("lang").agg(F.sum("whole").alias("whole_total"), F.count("*").alias("terms"))
-    totals = counts.groupBy(*GROUP).agg(F.sum("count").alias("total"))
-    sources = docs.select(*GROUP).distinct().join(totals, GROUP, "left").join(languages, "lang", "left").fillna(0, ["total", "whole_total", "terms"])
+    by_term = stored(term_counts(docs, min_docs).groupBy("lang", "term").agg(
+        F.sum("count").alias("whole"), F.array_sort(F.collect_list(F.struct("source", "count"))).alias("held")), "term-sources")
+    whole = by_term.groupBy("lang").agg(F.sum("whole").alias("whole_total"), F.count("*").alias("terms"))
+    used = by_term.select("lang", "term", "whole", F.inline("held"))
+    totals = used.groupBy(*GROUP).agg(F.sum("count").alias("total"))
+    sources = docs.select(*GROUP).distinct().join(totals, GROUP, "left").join(whole, "lang", "left").fillna(0, ["total", "whole_total", "terms"])
     sources = stored(sources.withColumn("p0", _share("0", "total")), "source-totals")  # p0: share of a term that the source lacks
-    used = stored(counts.join(sources, GROUP).join(whole, ["lang", "term"]).select(
-        *GROUP, "term", _share("count", "total").alias("p"), "p0", _share("whole", "whole_total").alias("q")), "term-shares")
-    terms = used.where("p > q").select(*GROUP, F.col("term").alias("item"), _gap("p", "q").alias("value"))
-    return _ranked(_distances(used, sources), "pair").unionByName(_ranked(terms, "term").where(F.col("rank") <= top_terms))
+    shares = used.join(sources, GROUP).select(*GROUP, F.col("term").alias("item"), _share("count", "total").alias("p"), _share("whole", "whole_total").alias("q"))
+    terms = shares.where("p > q").select(*GROUP, "item", _gap("p", "q").alias("value"))
+    return _ranked(_distances(by_term, sources), "pair").unionByName(_ranked(terms, "term").where(F.col("rank") <= top_terms))
 
 
-def _distances(used: DataFrame, sources: DataFrame) -> DataFrame:
+def _distances(by_term: DataFrame, sources: DataFrame) -> DataFrame:
     """``value`` for each two sources of a language: first as if both lacked every term, then put
-    right for the terms of one of them, by how many have the same share, and for those of both."""
-    other = F.col("source") != F.col("item")
-    left, right = sources.select(*GROUP, "terms", "p0"), sources.select("lang", F.col("source").alias("item"), F.col("p0").alias("q0"))
-    alike = used.groupBy(*GROUP, "p", "p0").agg(F.count("*").alias("n"))
-    alike_right = alike.select("lang", F.col("source").alias("item"), F.col("p").alias("q"), F.col("p0").alias("q0"), "n")
-    terms_right = used.select("lang", "term", F.col("source").alias("item"), F.col("p").alias("q"), F.col("p0").alias("q0"))
-    neither = _gap("p0", "q0")
-    parts = [left.join(right, "lang").where(other).select(*GROUP, "item", (F.col("terms") * neither).alias("value")),
-             alike.join(right, "lang").where(other).select(*GROUP, "item", (F.col("n") * (_gap("p", "q0") - neither)).alias("value")),
-             left.join(alike_right, "lang").where(other).select(*GROUP, "item", (F.col("n") * (_gap("p0", "q") - neither)).alias("value")),
-             used.drop("q").join(terms_right, ["lang", "term"]).where(other).select(
-                 *GROUP, "item", (_gap("p", "q") - _gap("p", "q0") - _gap("p0", "q") + neither).alias("value"))]
-    sums = [p.groupBy(*GROUP, "item").agg(F.sum("value").alias("value")) for p in parts]
-    return reduce(DataFrame.unionByName, sums).groupBy(*GROUP, "item").agg(F.sum("value").alias("value"))
+    right for the terms of one of them and for those of both. Rare terms, the bulk of every
+    vocabulary, are mostly held alike by the same sources, and are compared once for all."""
+    alike = by_term.groupBy("lang", "held").agg(F.count("*").alias("n"))
+    left = sources.select(*GROUP, "total", "terms", "p0")
+    right = left.select("lang", *[F.col(c).alias(n) for c, n in (("source", "item"), ("total", "item_total"), ("p0", "q0"))])
+    pairs = left.join(right, "lang").where("source <> item")
+    one = alike.select("lang", "n", F.inline("held")).groupBy(*GROUP, "count").agg(F.sum("n").alias("n"))
+    p, q, neither = _share("count", "total"), _share("other", "item_total"), _gap("p0", "q0")
+    both = (alike.select("lang", "n", "held", F.inline("held")).select("lang", "n", "source", "count", F.inline("held").alias("item", "other"))
+            .where("source <> item").groupBy(*GROUP, "item", "count", "other").agg(F.sum("n").alias("n")))
+    parts = [pairs.select(*GROUP, "item", (F.col("terms") * neither).alias("value")),
+             pairs.join(one, GROUP).withColumn("p", p).select(*GROUP, "item", (F.col("n") * (_gap("p", "q0") - neither)).alias("value")),
+             pairs.join(one.select("lang", F.col("source").alias("item"), F.col("count").alias("other"), "n"), ["lang", "item"]).withColumn("q", q)
+             .select(*GROUP, "item", (F.col("n") * (_gap("p0", "q") - neither)).alias("value")),
+             pairs.join(both, [*GROUP, "item"]).withColumns({"p": p, "q": q}).select(
+                 *GROUP, "item", (F.col("n") * (_gap("p", "q") - _gap("p", "q0") - _gap("p0", "q") + neither)).alias("value"))]
+    return reduce(DataFrame.unionByName, parts).groupBy(*GROUP, "item").agg(F.sum("value").alias("value"))
 
 
 AUDIT_SQL = r"""
