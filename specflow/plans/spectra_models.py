@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +27,8 @@ ID = "spectrum_id"
 ENTITY_NUMERIC = ["exc_wl", "layout_a", "layout_x", "layout_y", "pos_x"]
 STEEPNESS_SPANS = (1, 3, 5, 10, 15)
 FOLDS = (1, 2, 3, 4, 5)
+#: Most leaves of a tree, and share of rows and of columns drawn in training, that are compared.
+SETTINGS = ((80, 0.8), (80, 0.7), (31, 0.8), (31, 0.7))
 
 
 def level_name(level: float) -> str:
@@ -112,13 +114,13 @@ def stored_folds(train: DataFrame, key: str, label: str, path: str) -> DataFrame
 
 def cross_validate(spark: SparkSession, train: DataFrame, features, label: str = "target",
                    key: str = ID, folds: DataFrame | None = None, model_name: str = "gbt",
-                   max_iter: int = 100) -> CvResult:
+                   max_iter: int = 100, estimator: Estimator | None = None) -> CvResult:
     """Stratified five-fold boosted classifier: fold models, OOF scores, metrics and importances."""
     if folds is None:
         folds = stored_folds(train, key, label, scratch_path(spark, f"folds-{model_name}"))
     base = train.join(folds.select(key, "fold"), key).withColumn("_label", F.col(label).cast("double"))
     data = training.assemble(base, features, keep=[key, "fold", "_label"]).withColumnRenamed("_label", "label").cache()
-    models = training.fit_folds(data, training.gbt_classifier(max_iter=max_iter), FOLDS)
+    models = training.fit_folds(data, estimator or training.gbt_classifier(max_iter=max_iter), FOLDS)
     oof = training.oof_scores(data, models, key).join(data.select(key, "label"), key).cache()
     per_fold = metrics.ranking_metrics(oof, groups=["fold"])
     pooled = metrics.ranking_metrics(oof).select(F.lit(None).cast("int").alias("fold"), "*")
@@ -142,6 +144,24 @@ def adversarial(spark: SparkSession, train: DataFrame, test: DataFrame, features
     return out.select("feature", "importance", "rank", "auc"), cv.fold_metrics
 
 
+def without_drift(spark: SparkSession, train: DataFrame, test: DataFrame, features, n_drop: int = 3, key: str = ID,
+                  max_iter: int = 30) -> DataFrame:
+    """Drop the ``n_drop`` features that most give away the role of a row, and check again.
+
+    One row per feature: its importance in the first drift check, whether it is dropped (ties
+    in descending order of name), and the pooled AUC of the checks before and after.
+    """
+    first, _ = adversarial(spark, train, test, features, key, max_iter)
+    rows = sorted(first.collect(), key=lambda r: (r.importance, r.feature), reverse=True)  # one row per feature column
+    if absent := [r.feature for r in rows if r.feature not in train.columns or r.feature not in test.columns]:
+        raise selection.FeatureTableMismatch(f"features missing from train or test: {', '.join(absent)}")
+    dropped = [r.feature for r in rows[:n_drop]]
+    left = [f for f in features if f not in dropped]
+    after = adversarial(spark, train, test, left, key, max_iter)[0].first().auc if left else 0.5
+    return spark.createDataFrame([(r.feature, r.importance, r.feature in dropped, r.auc, after) for r in rows],
+                                 "feature string, importance double, dropped boolean, auc_before double, auc_after double")
+
+
 def run_report(fold_metrics: DataFrame, importance: DataFrame) -> DataFrame:
     """(section, model, fold, name, value): metrics per fold (null fold = pooled) and
     importances in descending order (fold holds the rank)."""
@@ -199,6 +219,39 @@ def adversarial_validation(spark: SparkSession, folder: str, store: str | None =
     return out
 
 
+def drop_drifting_features(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Drop the three features that drift most between train and test spectra, and save the tables without them."""
+    store = store or scratch_path(spark, "drifting")
+    ft = build_feature_table(spark, folder, store)
+    out = stored(without_drift(spark, ft.train, ft.test, ft.features), "drift")
+    dropped = [r.feature for r in out.where("dropped").collect()]
+    for role, table in (("train", ft.train), ("test", ft.test)):
+        table.drop(*dropped).write.mode("overwrite").parquet(f"{store}/without_drift/role={role}")
+    return out
+
+
+def tune_spectra_model_job(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Compare ``SETTINGS`` of the boosted classifier on the same folds by average precision.
+
+    Trees grow by depth, so the greatest depth stands for the most leaves it allows. The run folder
+    receives the metrics per fold of all settings and the fold models of the best.
+    """
+    store = store or scratch_path(spark, "tuning")
+    ft = build_feature_table(spark, folder, store)
+    folds = stored_folds(ft.train, ID, "target", f"{store}/folds")
+    found = []
+    for leaves, share in SETTINGS:
+        estimator = training.gbt_classifier(max_depth=leaves.bit_length() - 1, subsample=share).setFeatureSubsetStrategy(str(share))
+        cv = cross_validate(spark, ft.train, ft.features, folds=folds, model_name=f"{leaves}-{share}", estimator=estimator)
+        cv.fold_metrics.write.mode("append").parquet(f"{store}/fold_metrics")
+        pooled = cv.fold_metrics.where("fold IS NULL").first()
+        found.append((leaves, share, pooled.average_precision, pooled.auc, cv.models))
+    found.sort(key=lambda s: (-(s[2] or 0.0), s[0], s[1]))
+    training.save_models(found[0][-1], f"{store}/models")
+    return spark.createDataFrame([(*s[:4], rank) for rank, s in enumerate(found, 1)],
+                                 "max_leaves int, sample_share double, average_precision double, auc double, rank int")
+
+
 def spectra_feature_model_job(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Features, pruning, drift check, five-fold boosted classifiers and test scores.
 

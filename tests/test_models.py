@@ -5,6 +5,9 @@ from functools import partial
 import numpy as np
 import pandas as pd
 
+from specflow.operators.augment import padded_length
+from specflow.operators.entities import distinct_fits
+from specflow.operators.metrics import ranking_metrics
 from specflow.plans import listing_models, series_models, spectra_models
 
 
@@ -33,6 +36,32 @@ def test_drift_check_finds_a_shifted_column(spark):
     assert out.sort_values("rank")["feature"].iloc[0] == "f3"
 
 
+def test_drops_the_drifting_column_only_once(spark):
+    train, test = _rows(spark)
+    test = test.withColumn("f2", test.f2 + 3.0)
+    out = spectra_models.without_drift(spark, train, test, [f"f{i}" for i in range(5)], n_drop=1, max_iter=10).collect()
+    assert [r.feature for r in out if r.dropped] == ["f2"] and len(out) == 5
+    assert out[0].auc_before >= 0.9 and abs(out[0].auc_after - 0.5) < 0.1
+
+
+def test_series_classifier_finds_planted_narrow_peaks(spark, tiny_dir, tmp_path):
+    """Peaks lie anywhere; only those of the rare class are narrow. Curves are made up for the test."""
+    rng = np.random.default_rng(4)
+    rows, labels = [], []
+    for i in range(150):
+        rare = i % 6 == 0
+        x = np.arange(511.0)
+        y = 1 / (1 + ((x - rng.uniform(120, 390)) / (8 if rare else rng.uniform(20, 40)))**2) + rng.normal(size=511) * 0.02
+        rows.append((f"s{i}", "train", [float(v) for v in y * 5000]))
+        labels.append((f"s{i}", int(rare), i % 5 + 1))
+    points = spark.createDataFrame(rows, "spectrum_id string, role string, ys array<double>").selectExpr("spectrum_id", "role", "posexplode(ys) AS (x, y)")
+    arrays = padded_length(points.withColumn("x", points.x.cast("double")))
+    folds = spark.createDataFrame(labels, "spectrum_id string, target int, fold int")
+    fits = distinct_fits(spark.read.parquet(f"{tiny_dir}/fit_params.parquet"))
+    _, oof = series_models.cross_validate_series(spark, arrays.join(folds, "spectrum_id"), fits, str(tmp_path), copies=2, passes=2)
+    assert ranking_metrics(oof.join(folds.selectExpr("spectrum_id", "double(target) AS label"), "spectrum_id")).first().auc >= 0.9
+
+
 def test_listing_prices_follow_a_planted_word(spark, tmp_path):
     """Prices hang on one word of the description; texts and prices are made up for the test."""
     rng = np.random.default_rng(3)
