@@ -80,9 +80,17 @@ def _terms(sizes: np.ndarray) -> np.ndarray:
     return np.hstack([base, base[:, i] * base[:, j]])
 
 
-def _dictionary(texts: list[str]) -> bytes:
+def _slices(text: str, key: str) -> Column:
+    """Slices from all over a text: one at a hashed place in each of ``SLICES_PER_TEXT`` equal parts, or all of a short text."""
+    n = F.ceil(F.length(text) / SLICE)
+    starts = [F.floor(n * i / SLICES_PER_TEXT) for i in range(SLICES_PER_TEXT + 1)]
+    places = F.array(*[F.when(b > a, a + F.pmod(F.xxhash64(F.lit(i), key), F.greatest(b - a, F.lit(1)))) for i, (a, b) in enumerate(zip(starts, starts[1:]))])
+    return F.transform(F.filter(places, lambda p: p.isNotNull()), lambda p: F.substring(F.col(text), (p * SLICE + 1).cast("int"), F.lit(SLICE)))
+
+
+def _dictionary(texts: list[list[str]]) -> bytes:
     """A trained dictionary, or none where there is too little text to train one."""
-    slices = [s for t in texts for i in range(SLICES_PER_TEXT) if (s := t[i * SLICE:(i + 1) * SLICE].encode("utf-8", "replace"))]
+    slices = [s.encode("utf-8", "replace") for own in texts for s in own if s]
     try:
         return zstandard.train_dictionary(min(DICTIONARY_BYTES, sum(map(len, slices)) // 4), slices).as_bytes()
     except zstandard.ZstdError:
@@ -106,8 +114,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, dictionary_texts: int = 2000
                 calibration_texts: int = 5000) -> QualityModel:
     """Fit on ``docs(doc_id, text)`` and ``labels(doc_id, label)``, 1 for good text.
 
-    At most ``dictionary_texts`` texts of each label come to the driver, cut to their first
-    slices, to train the dictionaries. At most ``calibration_texts`` others of each label
+    Of at most ``dictionary_texts`` texts of each label some slices, drawn from their whole
+    length, come to the driver to train the dictionaries. At most ``calibration_texts`` others of each label
     are compressed whole on the executors, and only their sizes come back. Without usable
     labels every text scores 0.5.
     """
@@ -115,9 +123,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, dictionary_texts: int = 2000
     # every (1 + calibration/dictionary)-th text trains a dictionary, the others calibrate
     share = dictionary_texts / (dictionary_texts + calibration_texts)
     draw = F.pmod(F.xxhash64(F.lit("dictionary"), "doc_id"), F.lit(10_000)) < int(share * 10_000)
-    texts = (sample.where(draw).select("label", F.substring("text", 1, SLICE * SLICES_PER_TEXT).alias("text"))
+    texts = (sample.where(draw).select("label", _slices("text", "doc_id").alias("slices"))
              .toPandas())
-    good, poor = (_dictionary(list(texts.text[texts.label == k])) for k in (1, 0))
+    good, poor = (_dictionary(list(texts.slices[texts.label == k])) for k in (1, 0))
 
     @F.pandas_udf("array<double>")
     def sizes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

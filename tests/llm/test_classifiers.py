@@ -51,6 +51,23 @@ def test_poor_text_compresses_differently(make):
     assert sum((scores[i] >= 0.7) == truth[i] for i in held) > 0.95 * len(held)
 
 
+def test_poor_endings_of_long_texts_are_learnt(make):
+    """Good and poor texts start alike; junk made up for the test follows after 10,000 characters."""
+    rng = random.Random(7)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(800)]
+    text = lambda: " ".join(rng.choices(vocabulary, k=1700))
+    junk = ["Win$$CASH##now", "CLICK>>here<<fast", "100%%FREE**pills", "~~SUBSCRIBE~~today"]
+    rows = [(i, text() + " " + (text() if i % 2 else " ".join(f"{rng.choice(junk)}{rng.randint(0, 99)}" for _ in range(700))), "en") for i in range(500)]
+    docs = make(rows, "doc_id long, text string, lang string")
+    sliced = docs.select("doc_id", quality._slices("text", "doc_id").alias("s")).collect()
+    assert all(len(r.s) == quality.SLICES_PER_TEXT and all(s in rows[r.doc_id][1] for s in r.s) for r in sliced)
+    assert any("$$" in s or "##" in s or "%%" in s for r in sliced if r.doc_id % 2 == 0 for s in r.s)
+    model = quality.fit_quality(docs, make([(i, i % 2) for i in range(350)], "doc_id long, label int"))
+    assert b"CASH##now" in model.poor or b"SUBSCRIBE~~" in model.poor or b"CLICK>>" in model.poor
+    scores = _scored(docs, model.score(F.col("text")))
+    assert sum((scores[i] >= 0.7) == i % 2 for i in range(350, 500)) > 140
+
+
 def test_without_labels(make):
     docs, labels = make(ODD, "doc_id long, text string, lang string"), make([], "doc_id long, label int")
     assert max(_scored(docs, toxicity.fit_toxicity(docs, labels).score(F.col("text"))).values()) < 0.5
