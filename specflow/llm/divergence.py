@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from specflow.llm.tables import stored
 from specflow.session import scratch_path
 
-SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # everything in ASCII but letters
+SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]"  # everything in ASCII but letters
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 VOCABULARY = 2_000_000  # different terms of a language that are counted at once
 PROBE = 256  # one term in so many is counted to tell how many there are

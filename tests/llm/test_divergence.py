@@ -31,6 +31,7 @@ def _docs():
 @pytest.mark.parametrize("terms", [divergence.VOCABULARY, 4])
 def test_equals_its_statement(make, terms, monkeypatch):
     monkeypatch.setattr(divergence, "VOCABULARY", terms)
+    monkeypatch.setattr(divergence, "PROBE", 1)
     docs = make(_docs(), SCHEMA)
     assert _same(docs, docs.toPandas())
 
