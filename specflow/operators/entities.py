@@ -8,6 +8,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from specflow.operators.ordering import rank_within
 from specflow.operators.series import entity_files, valid_point
 
 ID = "spectrum_id"
@@ -211,15 +212,14 @@ def label_encode(train: DataFrame, test: DataFrame, columns=("chip_id", "exc_wl"
     """Per column, codes 0..k-1 for the sorted distinct train values in their own type.
 
     Returns (encoded, unseen): the encoded entity rows and a report of test values
-    absent from train per column. Each code table has one row per distinct value and
-    is ranked with a window over that (small, category-sized) table.
+    absent from train per column.
     """
     ent = entities(train, test).select(ID, "role", *columns)
     out = ent
     unseen = None
     for c in columns:
         vals = train.select(c).filter(F.col(c).isNotNull()).distinct()
-        codes = vals.withColumn(f"{c}_code", (F.row_number().over(Window.orderBy(c)) - 1).cast("int"))
+        codes = rank_within(vals, [], [c], pos_col="_code").select(c, F.col("_code").cast("int").alias(f"{c}_code"))
         out = out.join(codes, c, "left")
         miss = (test.select(c).filter(F.col(c).isNotNull()).distinct().join(vals, c, "left_anti")
                 .select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")))

@@ -48,26 +48,41 @@ def stratified_kfold(df: DataFrame, key: str, label: str, k: int = 5, seed: int
     return r.select(key, label, (F.pmod(F.col("_p") + F.col("_start"), F.lit(k)) + 1).cast("int").alias("fold"))
 
 
+def _deals(sizes: list[tuple[int, int]], k: int) -> list[tuple]:
+    """Deal ``(size, groups)``, largest first, each group to the lightest fold (ties to the lower one).
+
+    Groups of one size go round the lightest folds in a fixed order until these have caught up with the
+    next one. One ``(size, first, until, folds)`` per such stretch says it all, however many groups there are.
+    """
+    load, out = [0] * k, []
+    for size, groups in sorted(sizes, reverse=True):
+        at = 0
+        while at < groups:
+            order = sorted(range(k), key=lambda i: (load[i], i))
+            low = [i for i in order if load[i] < load[order[0]] + size]
+            rounds = max(1, -(-(load[order[len(low)]] - load[low[-1]]) // size)) if len(low) < k else groups
+            dealt = min(groups - at, rounds * len(low))
+            out.append((size, at, at + dealt, [i + 1 for i in low]))
+            for place, i in enumerate(low):
+                load[i] += size * (dealt // len(low) + (place < dealt % len(low)))
+            at += dealt
+    return out
+
+
 def group_kfold(df: DataFrame, key: str, group: str, k: int = 5) -> DataFrame:
     """(key, fold): groups by size descending (ties by value, null first) each go to the
     fold with the fewest rows so far (ties to the lower fold).
 
-    The greedy rule is sequential over groups, so it runs on the driver over the group
-    size table (one row per distinct group, the only thing collected); the rows are
-    assigned by a join on the group.
+    Only the number of groups of each size reaches the driver. Groups are ranked among those of
+    their size and find their fold by that place.
     """
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_c")).collect()
-    ordered = sorted(sizes, key=lambda r: (-r["_c"], r[group] is not None, r[group] if r[group] is not None else ""))
-    load = [0] * k
-    assign = []
-    for r in ordered:
-        f = min(range(k), key=lambda i: (load[i], i))
-        load[f] += r["_c"]
-        assign.append((r[group], f + 1))
-    spark = df.sparkSession
-    gtype = df.schema[group].dataType.simpleString()
-    table = spark.createDataFrame(assign, f"_g {gtype}, fold int")
-    return df.join(table, df[group].eqNullSafe(table["_g"])).select(key, "fold")
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
+    placed = rank_within(sizes, ["_size"], [group], pos_col="_p")
+    counts = [tuple(r) for r in placed.groupBy("_size").count().collect()]
+    deals = df.sparkSession.createDataFrame(_deals(counts, k), "_size long, _first long, _until long, _folds array<int>")
+    folds = placed.join(deals, "_size").where((F.col("_p") >= F.col("_first")) & (F.col("_p") < F.col("_until"))).select(
+        F.col(group).alias("_g"), F.get("_folds", ((F.col("_p") - F.col("_first")) % F.size("_folds")).cast("int")).alias("fold"))
+    return df.join(folds, df[group].eqNullSafe(folds["_g"])).select(key, "fold")
 
 
 def random_group_kfold(df: DataFrame, key: str, group: str, k: int = 5, seed: int = 42) -> DataFrame:

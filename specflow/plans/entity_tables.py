@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from specflow.operators import entities as ent
 from specflow.plans.inputs import tables
+from specflow.session import scratch_path
 
 
 def attach_fit_params(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,8 +39,10 @@ def upload_status(spark: SparkSession, folder: str) -> DataFrame:
     return ent.upload_status(tr, te, files, pts)
 
 
-def label_encode(spark: SparkSession, folder: str) -> DataFrame:
-    encoded, _unseen = ent.label_encode(*tables(spark, folder, "spec_train", "spec_test"))
+def label_encode(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Codes of categories by their rank in training; test values unknown there are written to ``unseen_values``."""
+    encoded, unseen = ent.label_encode(*tables(spark, folder, "spec_train", "spec_test"))
+    unseen.coalesce(1).write.mode("overwrite").json(f"{store or scratch_path(spark, 'label-encode')}/unseen_values")
     return encoded
 
 
