@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from specflow.llm.components import connected_components
-from specflow.llm.tables import attach_by_key, stored
+from specflow.llm.tables import attach_by_key, named_rows, stored
 from specflow.operators.ordering import rank_within
 
 SAMPLES = 192  # samples aimed at for long texts; short ones have one for every step
@@ -245,10 +245,21 @@ def spliced_texts(docs: DataFrame) -> DataFrame:
     The edited form of a text has its last half replaced by as many characters from the
     start of the next document (by falling doc_id; the first follows the last), or by all of
     a shorter one. Columns: doc_id, n_chars, fingerprint, edited_sha256, edited_fingerprint,
-    near_edited, near_next. ``docs(doc_id long, text)`` needs unique ids that are not null.
+    near_edited, near_next. Rows of ``docs(doc_id long, text)`` that share an id follow one another
+    in any order; those without one come last.
 
     Only the half of a text that stays and the part that its neighbour takes are shuffled.
     """
+    rows, row = named_rows(docs.select("doc_id", "text"))
+    if row != "doc_id":
+        ids = rows.select(F.col("doc_id").alias("shared_id"), F.col(row).alias("doc_id"))
+        edited = _spliced(rows.select(F.col(row).alias("doc_id"), "text"))
+        return edited.join(ids, "doc_id").select(F.col("shared_id").alias("doc_id"), *edited.columns[1:])
+    return _spliced(rows)
+
+
+def _spliced(docs: DataFrame) -> DataFrame:
+    """``spliced_texts`` for unique ids."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     prints = stored(texts.select("doc_id", F.length("text").cast("long").alias("n_chars"), fingerprint("text").alias("fingerprint")), "edit-fingerprints")
     ranked = stored(rank_within(prints.select("doc_id", "n_chars", (-F.col("doc_id")).alias("down")), [], ["down"], pos_col="at", size_col="n"), "ranked-documents")

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specflow.llm.tables import attach_by_key, free_name, partitions_for, release_memory, stored
+from specflow.llm.tables import attach_by_key, free_name, named_rows, partitions_for, release_memory, stored
 
 BATCH_WORDS = 500_000  # words hashed at a time; longer documents are taken alone
 BUCKET_BYTES = 8 << 20  # text bytes whose hashes meet in one bucket
@@ -283,8 +283,8 @@ def anchor_hits(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     return _meet(docs.select("doc_id", "text").mapInArrow(probe, SENT), buckets, choose, "passage-anchors")
 
 
-def earlier_windows(docs: DataFrame, hits: DataFrame, window: int, length: int, buckets: int) -> DataFrame:
-    """Starts of windows near a hit whose words also start in a document with a smaller id."""
+def earlier_windows(docs: DataFrame, hits: DataFrame, window: int, length: int, buckets: int, shared_bits: int = 0) -> DataFrame:
+    """Starts of windows near a hit whose words also start in a document with a smaller id, the lowest ``shared_bits`` left aside."""
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
@@ -298,8 +298,9 @@ def earlier_windows(docs: DataFrame, hits: DataFrame, window: int, length: int,
                 first = np.append(True, hashes[order][1:] != hashes[order][:-1])
                 doc = batch.ids[batch.doc[at[order]]]
                 smallest = doc[np.maximum.accumulate(np.where(first, np.arange(len(doc)), 0))]
-                yield from _settle(batch, np.sort(at[order[doc > smallest]]), buckets)
-                sent = order[doc == smallest]
+                later = doc >> shared_bits > smallest >> shared_bits
+                yield from _settle(batch, np.sort(at[order[later]]), buckets)
+                sent = order[~later]
                 yield from _send(hashes[sent], batch.ids[batch.doc[at[sent]]], batch.at[at[sent]], buckets, True)
 
         return _rows(rows())
@@ -310,19 +311,33 @@ def earlier_windows(docs: DataFrame, hits: DataFrame, window: int, length: int,
         order = np.lexsort((doc, value))
         value, doc, at = value[order], doc[order], at[order]
         first = np.append(True, value[1:] != value[:-1])
-        later = doc > doc[np.maximum.accumulate(np.where(first, np.arange(len(doc)), 0))]
+        later = doc >> shared_bits > doc[np.maximum.accumulate(np.where(first, np.arange(len(doc)), 0))] >> shared_bits
         return doc[later], at[later]
 
     near = attach_by_key(docs.select("doc_id", "text"), hits, "doc_id", F.length("spans") + 24, "inner").select("doc_id", "text", "spans")
     return _meet(near.mapInArrow(probe, SENT), buckets, choose, "repeated-passages")
 
 
-def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def repeated_passages(docs: DataFrame, window: int = 50, shared_bits: int = 0) -> DataFrame:
     """``(doc_id, spans)`` for documents with words to remove: int32 pairs of the first and
-    last start of windows that an earlier document holds too. ``docs(doc_id long, text)``."""
+    last start of windows that an earlier document holds too. ``docs(doc_id long, text)`` needs
+    unique ids. Ids that differ only in their lowest ``shared_bits`` are not earlier than each other."""
     length = window // 2
     buckets = partitions_for(docs, F.octet_length("text"), BUCKET_BYTES)
-    return earlier_windows(docs, anchor_hits(docs, length, buckets), window, length, buckets)
+    return earlier_windows(docs, anchor_hits(docs, length, buckets), window, length, buckets, shared_bits)
+
+
+def _with_own_ids(docs: DataFrame) -> tuple[DataFrame, str, int]:
+    """The rows, their column of unique ids in the order of doc_id, and how many of its lowest bits
+    tell rows with an equal doc_id apart. Rows without a doc_id have no id there either."""
+    rows, row = named_rows(docs)
+    if row == "doc_id":
+        return rows, row, 0
+    first, own = free_name(rows, "first_row"), free_name(rows, "own_id")
+    groups = stored(rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(row).alias(first), F.count("*").alias("n")), "shared-ids")
+    bits = ((groups.agg(F.max("n")).first()[0] or 1) - 1).bit_length()
+    rows = attach_by_key(rows, groups.drop("n"), "doc_id", F.lit(24))
+    return rows.withColumn(own, F.shiftleft(first, bits) + F.col(row) - F.col(first)).drop(row, first), own, bits
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -331,8 +346,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     The white space of a text stays as it is except around what was cut, where one space
     takes its place. A text without repeats is returned unchanged. Null texts stay null and
-    have no words. Rows without a doc_id keep their text. Rows with an equal doc_id count
-    as one document and lose the same positions. The order of words is judged on the input.
+    have no words. Rows without a doc_id keep their text. Rows with an equal doc_id are documents
+    of their own that take nothing from each other. Windows are judged on the input.
     """
     result, extra = free_name(docs, "_removal"), free_name(docs, "spans")
 
@@ -341,8 +356,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         return pd.DataFrame([_cut(t, s, window) for t, s in zip(texts, spans)],
                             columns=["text", "n_words", "n_removed", "kept_words"])
 
-    spans = repeated_passages(docs, window).withColumnRenamed("spans", extra)
-    out = attach_by_key(docs, spans, "doc_id", F.length(extra) + 24).withColumn(result, cut("text", extra))
+    rows, own, bits = _with_own_ids(docs)
+    spans = repeated_passages(rows.select(F.col(own).alias("doc_id"), "text"), window, bits).withColumnsRenamed({"doc_id": own, "spans": extra})
+    out = attach_by_key(rows, spans, own, F.length(extra) + 24).withColumn(result, cut("text", extra))
     kept = [F.col(f"{result}.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns
             if c not in ("n_words", "n_removed", "kept_words")]
     return out.select(*kept, f"{result}.n_words", f"{result}.n_removed", f"{result}.kept_words")

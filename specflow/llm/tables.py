@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specflow.operators.ordering import rank_within
 from specflow.session import stored
 
-__all__ = ["attach_by_key", "free_name", "partitions_for", "read", "release_memory", "stored", "tokenizer_file"]
+__all__ = ["attach_by_key", "free_name", "named_rows", "partitions_for", "read", "release_memory", "stored", "tokenizer_file"]
 
 #: A side table up to this size is copied to every executor instead of shuffling the texts.
 BROADCAST_BYTES = 32 << 20
@@ -34,6 +35,19 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return next(n for i in count() if (n := wanted + (f"_{i}" if i else "")).lower() not in taken)
 
 
+def named_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows, and the column that tells them apart: ``doc_id`` where every row has one of its own.
+
+    Otherwise the rows are stored with a new column that numbers them by ascending doc_id,
+    those without one first.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs, "doc_id"
+    row, tie = free_name(docs, "row"), free_name(docs, "tie")
+    numbered = rank_within(docs.withColumn(tie, F.monotonically_increasing_id()), [], ["doc_id", tie], pos_col=row)
+    return numbered.drop(tie), row
+
+
 def attach_by_key(docs: DataFrame, side: DataFrame, key: str, row_bytes, how: str = "left") -> DataFrame:
     """Join a side table with one row per key to the texts.
 

@@ -61,6 +61,14 @@ def test_spliced_texts(make):
         assert (r.near_edited, r.near_next) == (edits.likeness(first, second), edits.likeness(first, third))
 
 
+def test_spliced_texts_of_repeated_rows(make):
+    rows = [(4, "first text"), (4, "first text"), (None, "no id"), (7, "another")]
+    got = edits.spliced_texts(make(rows, "doc_id long, text string")).collect()
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert sorted((r.doc_id or 0, r.n_chars, r.edited_sha256) for r in got) == sorted([
+        (7, 7, digest("anotfir")), (4, 10, digest("firstfirst")), (4, 10, digest("firstno id")), (0, 5, digest("no an"))])
+
+
 def test_groups(make):
     rng = random.Random(4)
     a, b = _text(rng, 3000), _text(rng, 3000)

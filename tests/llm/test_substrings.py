@@ -63,5 +63,13 @@ def test_keeps_other_columns_and_rows(make):
     assert sorted((r.spans, r.n_removed) for r in got.collect()) == [(1, 0), (2, 0), (3, 60), (4, 60)]
 
 
+def test_rows_with_one_id_are_judged_apart(make):
+    a, b, c = (" ".join(f"{k}{i}" for i in range(60)) for k in "abc")
+    rows = [(1, a), (2, a), (2, b), (2, b), (3, b), (None, a), (-5, c), (9, c)]
+    got = substrings.remove_repeated_passages(make(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id or 0, r.kept_words, r.n_removed) for r in got) == sorted(
+        [(1, a, 0), (2, "", 60), (2, b, 0), (2, b, 0), (3, "", 60), (0, a, 0), (-5, c, 0), (9, "", 60)])
+
+
 def test_empty_table(make):
     assert substrings.remove_repeated_passages(make([], "doc_id long, text string")).count() == 0
