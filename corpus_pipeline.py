@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specflow.llm import jobs, packing, simhash, substrings
-from specflow.llm.tables import attach_by_key, free_name, read, stored, tokenizer_file
+from specflow.llm.tables import attach_by_key, free_name, named_rows, read, stored, tokenizer_file
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents whose toxicity is below their language's threshold."""
+    """Keep the documents whose toxicity is below their language's threshold, or the common one without a language."""
     model = jobs.fit_toxicity(docs, read(spark, folder, "labels"))
     score = free_name(docs, "score")
-    return docs.withColumn(score, model.score(F.col("text"))).where(~model.rejects(F.col(score), F.col("lang"))).drop(score)
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    return docs.withColumn(score, model.score(F.col("text"))).where(~model.rejects(F.col(score), lang)).drop(score)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,10 +33,11 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.DIFFERING_BITS)
-    others = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    return attach_by_key(docs, others, "doc_id", F.lit(16), "left_anti")
+    """Keep one row of each near-duplicate group, one with its smallest id."""
+    rows, row = named_rows(docs)
+    groups = simhash.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), jobs.SHINGLE_WORDS, jobs.DIFFERING_BITS)
+    others = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias(row)), "near-duplicates")
+    return attach_by_key(rows, others, row, F.lit(16), "left_anti").select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
