@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,18 +23,40 @@ from pyspark.sql import functions as F
 from specflow.llm.tables import stored
 from specflow.session import scratch_path
 
-SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]"  # everything in ASCII but letters
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: For each byte of UTF-8: itself, A to Z in lower case, and 0 for all else in ASCII, which separates terms.
+LETTERS = np.array([b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 0 for b in range(256)], np.uint8)
+SLICE_BYTES = 4 << 20  # text that is split at a time; longer documents are taken alone
 VOCABULARY = 2_000_000  # different terms of a language that are counted at once
 PROBE = 256  # one term in so many is counted to tell how many there are
 SCALE = 1_000_000_000
 GROUP = ["lang", "source"]
 
 
-def _terms(text: Column) -> Column:
-    """All terms of a text, and one empty term, which gives every document something to count."""
-    small = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, CAPITALS, CAPITALS.lower()))
-    return F.array_append(F.array_remove(F.split(small, SEPARATORS), ""), F.lit(""))
+def split_terms(texts: pa.Array) -> pa.Array:
+    """All terms of each text, and one empty term, which gives every document something to count."""
+    texts = texts.cast(pa.string())
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int32)
+    cuts = np.unique(np.append(np.searchsorted(ends, np.arange(ends[0], ends[-1], SLICE_BYTES)), [0, len(texts)]))
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    parts = [_split(data[ends[a]:ends[b]], ends[a:b + 1] - ends[a]) for a, b in zip(cuts, cuts[1:])]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.string()))
+
+
+def _split(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Terms of the texts that lie behind one another in ``data``, cut at ``ends``."""
+    letters = LETTERS[data]
+    inside = letters > 0
+    new = inside.copy()
+    new[1:] &= ~inside[:-1]
+    starts = ends[:-1][ends[:-1] < len(data)]
+    new[starts] = inside[starts]
+    first = np.flatnonzero(new)
+    kept = letters[inside]
+    at = np.append(np.cumsum(inside, dtype=np.int32)[first] - 1, len(kept)).astype(np.int32)
+    terms = np.searchsorted(first, ends)  # before each text
+    at = np.insert(at, terms[1:], at[terms[1:]])  # the empty terms
+    words = pa.StringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(kept))
+    return pa.ListArray.from_arrays(pa.array((terms + np.arange(len(terms))).astype(np.int32)), words)
 
 
 def _of_share(terms: str, share: int, shares: int) -> Column:
@@ -43,7 +67,8 @@ def term_counts(docs: DataFrame, min_docs: int = 3) -> DataFrame:
     """``(lang, source, term, count)`` of the terms that at least ``min_docs`` documents of a language hold."""
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "document-terms")
     language = F.concat(F.lit("x"), F.hex("lang")).alias("language")  # any name, as a folder
-    tokens = docs.select(*GROUP, language, _terms(F.col("text")).alias("terms")).withColumn("probe", _of_share("terms", 0, PROBE))
+    terms = F.arrow_udf(split_terms, "array<string>")
+    tokens = docs.select(*GROUP, language, terms("text").alias("terms")).withColumn("probe", _of_share("terms", 0, PROBE))
     tokens.write.partitionBy("language").parquet(path)
     words = spark.read.schema("lang string, source string, terms array<string>, probe array<string>, language string").parquet(path)
     enough = {r[0] for r in words.groupBy("language").count().where(F.col("count") >= min_docs).collect()}

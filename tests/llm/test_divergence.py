@@ -1,7 +1,10 @@
 """The divergence audit against a statement of its result over every source and term."""
 
 import random
+import re
+
 import duckdb
+import pyarrow as pa
 import pytest
 
 from specflow.llm import divergence
@@ -43,3 +46,14 @@ def test_given_documents(spark, tiny_dir):
 
 def test_no_documents(make):
     assert divergence.audit_sources(make([], SCHEMA)).count() == 0
+
+
+def test_terms_equal_a_plain_search(monkeypatch):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abZ É日\n@[`{~\x00\x7f9", k=rng.randint(0, 40))) for _ in range(300)] + ["", "A", "é", " "]
+    monkeypatch.setattr(divergence, "SLICE_BYTES", 64)
+    lower = str.maketrans("Z" + "A", "z" + "a")
+    want = [[*re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", t.translate(lower)), ""] for t in texts]
+    assert divergence.split_terms(pa.array(texts)).to_pylist() == want
+    assert divergence.split_terms(pa.array(texts)[7:30]).to_pylist() == want[7:30]
+    assert divergence.split_terms(pa.array([], pa.string())).to_pylist() == []
