@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from oracle import compare, duck
 from specflow.operators import selection
-from specflow.operators.ordering import rank_within, running_totals
+from specflow.operators.ordering import place_groups, rank_within, running_totals
 from specflow.plans.ingest import INGEST_SPECTRA_SQL
 from specflow.streaming import jobs
 
@@ -64,6 +64,27 @@ def test_running_totals_match_cumulative_sums(spark):
     assert all(math.isclose(a, b) for a, b in zip(got["cum_v"], pdf["cum_v"]))
 
 
+def _shuffles(df) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange " in line and "BroadcastExchange" not in line]
+
+
+def test_groups_are_placed_alike_whether_short_or_long(spark):
+    rows = [("a" if i % 3 else f"k{i % 9}", i, float(i % 5)) for i in range(300)] + [(None, 1, 1.0)]
+    df = spark.createDataFrame(rows, "key string, t int, v double")
+    pdf = pd.DataFrame(rows, columns=["key", "t", "v"]).dropna(subset="key").sort_values(["key", "t"], ignore_index=True)
+    groups = pdf.groupby("key")
+    for most in (1000, 50, 1):  # no long group, one, all
+        got = place_groups(df.repartition(7), ["key"], ["t"], size_col="n", sums=["v"], most=most).toPandas()
+        got = got.sort_values(["key", "t"], ignore_index=True)
+        assert got["t"].tolist() == pdf["t"].tolist()
+        assert got["pos"].tolist() == groups.cumcount().tolist()
+        assert got["n"].tolist() == groups["t"].transform("size").tolist()
+        assert got["cum_v"].tolist() == groups["v"].cumsum().tolist()
+    placed = place_groups(df, ["key"], ["t"], size_col="n")
+    assert len(_shuffles(placed.groupBy("key").agg(F.max("pos")))) == 1
+
+
 def test_point_stream_survives_restarts_without_loss_or_repeats(spark, small_dir):
     scratch = tempfile.mkdtemp(prefix="stream-test-")
     try:
