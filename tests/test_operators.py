@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from oracle import compare, duck
-from specflow.operators import selection
+from specflow.operators import encoders, selection
 from specflow.operators.ordering import place_groups, rank_within, running_totals
 from specflow.plans.ingest import INGEST_SPECTRA_SQL
 from specflow.streaming import jobs
@@ -85,6 +85,14 @@ def test_groups_are_placed_alike_whether_short_or_long(spark):
     assert len(_shuffles(placed.groupBy("key").agg(F.max("pos")))) == 1
 
 
+def test_term_weights_need_no_shuffle_by_term(spark):
+    docs = spark.createDataFrame([(1, "a b", True), (2, "A", True), (3, "b c", False), (None, "a", False)], "id long, words string, fit boolean")
+    weights = encoders.tfidf(docs, ["id"], "words", F.col("fit"))
+    got = {(r.id, r.term): round(r.weight, 6) for r in weights.collect()}
+    assert got == {(1, "a"): 0.579739, (1, "b"): 0.814802, (2, "a"): 1.0, (3, "b"): 1.0}
+    assert not [line for line in _shuffles(weights) if "term" in line]
+
+
 def test_point_stream_survives_restarts_without_loss_or_repeats(spark, small_dir):
     scratch = tempfile.mkdtemp(prefix="stream-test-")
     try:
