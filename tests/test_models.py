@@ -88,6 +88,14 @@ def test_listing_prices_follow_a_planted_word(spark, tmp_path):
     assert report.rmse < 0.3 * report.baseline_rmse
 
 
+def test_fits_of_price_models_do_not_join_their_rows_again(spark, tmp_path):
+    train = spark.createDataFrame([(i, float(i)) for i in range(23)], "listing_id long, label double")
+    rows = listing_models.fold_rows(train, str(tmp_path))
+    assert "Join" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.listing_id for r in rows.collect()) == list(range(23))
+    assert sorted(r["count"] for r in rows.groupBy("fold").count().collect()) == [4, 4, 5, 5, 5]
+
+
 def test_ensemble_reads_every_spectrum_in_three_forms(spark, tiny_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(series_models, "perceptron", partial(series_models.perceptron, max_iter=2))  # inputs matter here, not accuracy
     store = str(tmp_path / "ensemble")
