@@ -35,6 +35,20 @@ def test_toxic_words_are_learnt(make):
     assert sum((scores[i] >= 0.5) == truth[i] for i in held) > 0.95 * len(held)
 
 
+def test_all_labelled_texts_are_learnt(make, monkeypatch):
+    """A few texts are not enough to know all the insults, which are invented for the test."""
+    monkeypatch.setattr(toxicity, "PART", 1200)
+    rng = random.Random(3)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(800)]
+    insults = [f"zorg{i}face" for i in range(12)]
+    rows = [(i, " ".join([*rng.choices(vocabulary, k=40), *[rng.choice(insults)] * (i % 2 * 3)]), "en") for i in range(3600)]
+    docs = make(rows, "doc_id long, text string, lang string")
+    model = toxicity.fit_toxicity(docs, make([(i, i % 2) for i in range(3000)], "doc_id long, label int"), per_label=100)
+    scores = _scored(docs.where("doc_id >= 3000"), model.score(F.col("text")))
+    assert sum((s >= 0.5) == i % 2 for i, s in scores.items()) > 0.93 * len(scores)
+    assert 0 < model.thresholds["en"] < 1
+
+
 def test_poor_text_compresses_differently(make):
     rng = random.Random(2)
     vocabulary = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(500)]
