@@ -4,8 +4,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from specflow.operators import auto_features, sample_entropy, stats
+from specflow.operators import auto_features, ordering, sample_entropy, stats
 
 SCHEMA = "spectrum_id string, x double, y double"
 
@@ -84,3 +85,15 @@ def test_equals_plain_definitions(spark, chunk, monkeypatch):
 def test_unknown_name_is_an_error(spark):
     with pytest.raises(ValueError, match="wavelet_3"):
         auto_features.series_features(spark.createDataFrame([], SCHEMA), ["mean", "wavelet_3"])
+
+
+def test_series_are_brought_together_in_small_partitions(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "TASK_ROWS", 20)
+    series = spark.createDataFrame([(f"s{i % 40}", float(i), 0.0) for i in range(400)], SCHEMA).repartition(3)
+    sizes = series.groupBy("spectrum_id").agg(F.count("*").alias("n"))
+    found = ordering.gathered(series, ["spectrum_id"], sizes)
+    places = found.select("spectrum_id", F.spark_partition_id().alias("at"))
+    assert places.distinct().count() == 40 and places.count() == 400
+    assert found.rdd.getNumPartitions() == 20
+    monkeypatch.setattr(ordering, "long_groups", lambda *a, **k: sizes)
+    assert ordering.gathered(series, ["spectrum_id"], sizes) is series
