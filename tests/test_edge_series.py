@@ -2,10 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from specflow.functions.spline import interval_roots, second_derivatives
 from specflow.operators import augment, peaks, stats
 from specflow.operators.ordering import rank_within, running_totals
+from specflow.operators.series import ranked, together
 from specflow.sources.tables import read_table
 
 SERIES = "spectrum_id string, role string, x double, y double"
@@ -81,3 +83,12 @@ def test_positions_and_totals_over_many_partitions(spark):
 def test_undeclared_columns_are_kept(spark, tmp_path):
     spark.createDataFrame([("f", 1.0, 2.0, 3)], "spectrum_filename string, wl double, intensity double, gain int").write.parquet(f"{tmp_path}/spec_points.parquet")
     assert read_table(spark, str(tmp_path), "spec_points").columns == ["spectrum_filename", "wl", "intensity", "gain"]
+
+
+def test_parts_grow_with_the_points(spark, monkeypatch):
+    monkeypatch.setattr("specflow.operators.ordering.TASK_ROWS", 50)
+    series = _series(spark, **{f"s{i}": range(100) for i in range(20)})
+    assert together(series)[0].rdd.getNumPartitions() == 40
+    placed = ranked(series).withColumn("part", F.spark_partition_id())
+    assert placed.groupBy("spectrum_id").agg(F.countDistinct("part").alias("parts")).where("parts > 1").isEmpty()
+    assert placed.select("part").distinct().count() > 8
