@@ -58,6 +58,18 @@ def test_copies_of_a_page_keep_their_text(make):
     assert sorted((r.page_id, r.text) for r in got) == [(1, "one"), (2, "one"), (2, "one"), (3, "three"), (4, "one"), (5, "Top\n\nalone"), (6, "Top\n\nalone")]
 
 
+def test_pages_with_an_article_are_compared_too(make):
+    def page(title, article):  # made up for the test
+        return f"<body><div>Top</div><article><h1>{title}</h1><p>{article}</p></article><p>Bottom</p></body>"
+
+    rows = make([(1, "http://a.example/1", page("News", "one")), (2, "http://a.example/2", page("News", "two")),
+                 (3, "http://b.example/1", "<!-- <main> --><p>Top<p>three"), (4, "http://b.example/2", "<!-- <main> --><p>Top<p>four")],
+                "page_id long, url string, html string")
+    shared = pages.shared_with_neighbours(pages.body_lines(rows)).collect()
+    assert sorted(r.shared for r in shared) == [[0], [0], [0, 1, 3], [0, 1, 3]]
+    assert sorted((r.page_id, r.text) for r in pages.main_text(rows).collect()) == [(1, "News\n\none"), (2, "News\n\ntwo"), (3, "three"), (4, "four")]
+
+
 def test_empty_table(make):
     assert pages.main_text(make([], "page_id long, url string, html string")).count() == 0
 
