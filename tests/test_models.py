@@ -96,6 +96,14 @@ def test_fits_of_price_models_do_not_join_their_rows_again(spark, tmp_path):
     assert sorted(r["count"] for r in rows.groupBy("fold").count().collect()) == [4, 4, 5, 5, 5]
 
 
+def test_term_vectors_are_written_once_with_their_folds(spark, tiny_dir, tmp_path):
+    design = listing_models.store_design(spark, tiny_dir, str(tmp_path))
+    folds = {r.fold: r["count"] for r in design.where("role = 'train'").groupBy("fold").count().collect()}
+    assert sorted(folds) == [1, 2, 3, 4, 5] and max(folds.values()) - min(folds.values()) <= 1
+    assert design.where("role = 'test' AND fold IS NOT NULL").isEmpty() and not design.where("role = 'test'").isEmpty()
+    assert "features" not in spark.read.parquet(f"{tmp_path}/fold_rows").columns
+
+
 def test_ensemble_reads_every_spectrum_in_three_forms(spark, tiny_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(series_models, "perceptron", partial(series_models.perceptron, max_iter=2))  # inputs matter here, not accuracy
     store = str(tmp_path / "ensemble")
