@@ -71,5 +71,11 @@ def test_rows_with_one_id_are_judged_apart(make):
         [(1, a, 0), (2, "", 60), (2, b, 0), (2, b, 0), (3, "", 60), (0, a, 0), (-5, c, 0), (9, "", 60)])
 
 
+def test_texts_alone_are_cut_without_making_the_other_columns(make):
+    left = substrings.remove_repeated_passages(make([(1, "a b"), (2, "a b")], "doc_id long, text string"), 2)
+    assert "kept_words" not in left.select("doc_id", "text")._jdf.queryExecution().optimizedPlan().toJSON()
+    assert sorted(tuple(r) for r in left.select("doc_id", "text").collect()) == [(1, "a b"), (2, "")]
+
+
 def test_empty_table(make):
     assert substrings.remove_repeated_passages(make([], "doc_id long, text string")).count() == 0
