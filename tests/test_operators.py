@@ -41,6 +41,36 @@ def test_duplicate_columns_match_brute_force(spark):
     assert got == want
 
 
+def test_correlations_use_the_rows_where_both_columns_have_values(spark):
+    nan, inf = float("nan"), float("inf")
+    cols = ["a", "b", "c", "constant", "none", "rare"]
+    rows = [("train", float(i), 3.0 * i + (i == 4), nan if i == 4 else -2.0 * i, 7.0, None, 1.0 if i == 2 else None) for i in range(9)]
+    rows += [("test", float(i * i), None if i % 2 else float(i), float(i % 3), nan, nan, inf) for i in range(9)]
+    rows += [rows[1], rows[1], (None, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0)]
+    df = spark.createDataFrame(rows, "role string, " + ", ".join(f"{c} double" for c in cols)).repartition(3)
+    got = selection.pairwise_correlations(df, cols, "role")
+    assert set(got) == {"train", "test", None}
+    pdf = pd.DataFrame(rows, columns=["role", *cols])
+    for role in ("train", "test"):
+        part = pdf[pdf.role == role].drop(columns=["role", "rare"]).astype(float)
+        for j in range(5):
+            for i in range(j):
+                both = part.iloc[:, [i, j]].dropna()
+                defined = len(both) > 1 and (both.nunique() > 1).all()
+                r = got[role][(i, j)]
+                assert math.isclose(r, both.iloc[:, 0].corr(both.iloc[:, 1]), abs_tol=1e-12) if defined else r is None, (role, i, j)
+    assert got["train"][(0, 5)] is None and got[None][(0, 1)] is None
+    assert [tuple(r) for r in selection.correlated_columns(df, cols).collect()] == [("b", "a", "train"), ("c", "a", "train")]
+
+
+def test_correlations_of_many_columns_are_a_small_aggregation(spark):
+    cols = [f"c{i}" for i in range(12)]
+    df = spark.range(20).select(F.lit("train").alias("role"), *[(F.col("id") * (i + 1) % 7).alias(c) for i, c in enumerate(cols)])
+    found = selection.pair_statistics(df, cols, "role")
+    assert found.columns == ["role", "i", "j", "n", "c", "vx", "vy"]
+    assert found.count() == 12 * 11 // 2
+
+
 def test_rank_within_handles_a_hot_key_under_any_partitioning(spark):
     rows = [("hot", float(i), float(i % 7)) for i in range(300)]
     rows += [(f"k{i % 40}", float(i), float(-i)) for i in range(600)]
