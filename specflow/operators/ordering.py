Compute each series once for its statistics, for drop_constant

Symptom: drop_constant removed repeated points from the whole point log three times, and so did every other query on the spectrum feature table, such as drop_correlated.
Evidence: moments, distinct counts and medians each computed the series anew; over 0.07 GB, with 7.3 million points, 29.2 million rows were read and 428 MB shuffled, in 14 exchanges.
Fix: series_stats stores the series once. The point counts among its moments serve the median, and distinct values are counted in the sort that finds the median, where a value differs from the one before it. Series too long for one task still count theirs over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1595 -> 975 s, shuffle 7.21 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 4.93 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 789 -> 604 MB; at 6 GB of input CPU 8086 -> 4430 s, shuffle 51.29 -> 30.00 GB, spill 2.68 -> 0.00 GB, read 17.72 -> 15.93 GB, longest task 51 -> 17 s, peak JVM execution memory of a task 3490 -> 738 MB; with hot keys, at 1 GB of input CPU 1609 -> 940 s, shuffle 7.29 -> 2.93 GB, spill 0.51 -> 0.00 GB, read 4.86 -> 5.12 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 1275 -> 604 MB.

@@ -103,11 +103,12 @@ def gathered(df: DataFrame, keys, sizes: DataFrame, size_col: str = "n") -> Data
 
 
 def place_groups(df: DataFrame, keys, order, pos_col: str = "pos", size_col: str | None = None, sums=(),
-                 sizes: DataFrame | None = None, most: int = LONG) -> DataFrame:
+                 sizes: DataFrame | None = None, most: int = LONG, new_col: str | None = None) -> DataFrame:
     """Positions, group sizes and inclusive running sums like ``rank_within`` and ``running_totals``.
 
     ``df`` is read twice and should be stored. ``sizes(keys..., n)`` saves counting its groups.
-    Groups of more than ``most`` rows are spread over tasks.
+    Groups of more than ``most`` rows are spread over tasks. ``new_col``, when given, tells whether the
+    row is the first with its value of the first ``order`` column; it is null in the groups spread over tasks.
     """
     keys, order, sums = list(keys), list(order), list(sums)
     df = df.dropna(subset=keys)
@@ -118,6 +119,8 @@ def place_groups(df: DataFrame, keys, order, pos_col: str = "pos", size_col: str
         f"cum_{c}": F.coalesce(F.sum(c).over(so_far.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)) for c in sums})
     if size_col:
         out = out.withColumn(size_col, F.count("*").over(own))
+    if new_col:
+        out = out.withColumn(new_col, F.coalesce(F.lag(order[0]).over(so_far) != F.col(order[0]), F.lit(True)))
     if long is None:
         return out
     rest = df.join(long, keys, "left_semi")
@@ -125,7 +128,7 @@ def place_groups(df: DataFrame, keys, order, pos_col: str = "pos", size_col: str
         rest = running_totals(rest, keys, order, sums, pos_col=None if size_col else pos_col)
     if size_col or not sums:
         rest = rank_within(rest, keys, order, pos_col=pos_col, size_col=size_col)
-    return out.unionByName(rest)
+    return out.unionByName(rest.withColumn(new_col, F.lit(None).cast("boolean")) if new_col else rest)
 
 
 def with_halo(ranked: DataFrame, pos_col: str, chunk: int, before: int = 0, after: int = 0,

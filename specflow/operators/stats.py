@@ -51,25 +51,34 @@ def moment_aggregates(series: DataFrame, y: str = "y") -> DataFrame:
             .drop("_g1", "_g2"))
 
 
-def series_median(series: DataFrame, y: str = "y", out: str = "median") -> DataFrame:
+def series_median(series: DataFrame, y: str = "y", out: str = "median", sizes: DataFrame | None = None,
+                  distinct: str | None = None) -> DataFrame:
     """Exact per-spectrum median (mean of the two middle values for an even count).
 
     Values are positioned by (y, x) with the distributed rank, so no series is ever
-    gathered into one task or one aggregation buffer.
+    gathered into one task or one aggregation buffer. With the points ``n`` of each
+    spectrum in ``sizes``, ``series`` is taken as stored already and not counted again.
+    ``distinct``, when given, receives the number of different values.
     """
-    r = place_groups(stored(series.select(ID, "x", y), "series"), [ID], [y, "x"], pos_col="_p", size_col="_n")
+    rows = stored(series.select(ID, "x", y), "series") if sizes is None else series
+    r = place_groups(rows, [ID], [y, "x"], pos_col="_p", size_col="_n", sizes=sizes, new_col="_new" if distinct else None)
     lo = F.floor((F.col("_n") - 1) / 2)
     hi = F.floor(F.col("_n") / 2)
-    return (r.filter((F.col("_p") == lo) | (F.col("_p") == hi))
-            .groupBy(ID).agg(F.avg(y).alias(out)))
+    middle = (F.col("_p") == lo) | (F.col("_p") == hi)
+    if distinct:  # only the values of long series are gathered to tell them apart
+        values = F.count_if(F.col("_new") & F.col(y).isNotNull()) + F.countDistinct(F.when(F.col("_new").isNull(), F.col(y)))
+        return r.groupBy(ID).agg(F.avg(F.when(middle, F.col(y))).alias(out), values.alias(distinct))
+    return r.filter(middle).groupBy(ID).agg(F.avg(y).alias(out))
 
 
 def series_stats(series: DataFrame, prefix: str = "spectrum") -> DataFrame:
-    """max, min, sample std, mean, median, skew, distinct count and kurtosis of y."""
-    m = moment_aggregates(series)
-    nun = series.groupBy(ID).agg(F.countDistinct("y").alias("nunique"))
-    med = series_median(series)
-    j = m.join(med, ID).join(nun, ID)
+    """max, min, sample std, mean, median, skew, distinct count and kurtosis of y.
+
+    The series is computed once and stored; the counts among its moments serve the median.
+    """
+    rows = stored(series.select(ID, "x", "y").dropna(subset=[ID]), "series")
+    m = stored(moment_aggregates(rows), "series-moments")
+    j = m.join(series_median(rows, sizes=m, distinct="nunique"), ID)
     return j.select(ID, *[F.col(c).alias(f"{prefix}_{name}") for c, name in [
         ("max", "max"), ("min", "min"), ("std_samp", "std"), ("mean", "mean"), ("median", "median"),
         ("skew", "skew"), ("nunique", "nunique"), ("kurt", "kurt")]])

@@ -1,6 +1,7 @@
 """Operators checked against brute-force answers on small rows built here, including
 odd rows (nulls, NaN, a hot key holding a third of the data)."""
 
+import functools
 import math
 import os
 import shutil
@@ -11,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from oracle import compare, duck
-from specflow.operators import encoders, selection
+from specflow.operators import encoders, selection, stats
 from specflow.operators.ordering import place_groups, rank_within, running_totals
 from specflow.plans.ingest import INGEST_SPECTRA_SQL
 from specflow.streaming import jobs
@@ -115,6 +116,28 @@ def test_groups_are_placed_alike_whether_short_or_long(spark):
     assert len(_shuffles(placed.groupBy("key").agg(F.max("pos")))) == 1
 
 
+def test_series_statistics_compute_the_series_once(spark, tmp_path, monkeypatch):
+    curves = {"a": [3.0, 1.0, 1.0, 8.0, 3.0, -0.0, 0.0], "b": [2.0, 2.0, 2.0, 2.0], "c": [5.0], "d": [4.0, 9.0], None: [1.0, 2.0],
+              "long": [float(i * i % 17) for i in range(40)], "gaps": [None, None, 6.0, 2.0, 6.0], "empty": [None, None]}
+    rows = [(k, float(i), y) for k, ys in curves.items() for i, y in enumerate(ys)]
+    spark.createDataFrame(rows, "spectrum_id string, x double, y double").repartition(3).write.parquet(str(tmp_path / "points"))
+    series = spark.read.parquet(str(tmp_path / "points"))
+    short = stats.series_stats(series)
+    assert not set(series.inputFiles()) & set(short.inputFiles())  # only the stored copy is read again
+    monkeypatch.setattr(stats, "place_groups", functools.partial(place_groups, most=20))
+    spread = stats.series_stats(series)
+    pdf = pd.DataFrame(rows, columns=["spectrum_id", "x", "y"])
+    want = pdf.groupby("spectrum_id")["y"].agg(["max", "min", "std", "mean", "median", "skew", "nunique", pd.Series.kurt])
+    for got in (short, spread):
+        got = got.toPandas().set_index("spectrum_id")
+        assert sorted(got.index) == sorted(want.index)
+        assert got["spectrum_nunique"].to_dict() == want["nunique"].to_dict()
+        assert got.loc["gaps", "spectrum_median"] == 2.0  # points without a value have a place before the others
+        full = want.drop(["gaps", "empty"])
+        assert abs(got.loc[full.index].to_numpy(float) - full.to_numpy(float))[full.notna()].max() < 1e-9
+        assert (got.loc[full.index].isna().to_numpy() == full.isna().to_numpy()).all()
+
+
 def test_term_weights_need_no_shuffle_by_term(spark):
     docs = spark.createDataFrame([(1, "a b", True), (2, "A", True), (3, "b c", False), (None, "a", False)], "id long, words string, fit boolean")
     weights = encoders.tfidf(docs, ["id"], "words", F.col("fit"))
